@@ -183,3 +183,69 @@ def simulate(base):
                 report.append((f, table, "loaded", len(rows), None))
                 loaded[table] |= {key_of(table, r) for r in rows}
     return report, rules_out
+
+
+def routed(files):
+    return {f: EXPECTED[f.rsplit("/", 1)[1]] for f in files if f.rsplit("/", 1)[1] in EXPECTED}
+
+
+def primary_key_model(base):
+    files = parse_files(base)
+    stored = stored_keys(base)
+    out, seen = [], {}
+    for f, table in sorted(routed(files).items()):
+        if table == "order_lines":
+            continue
+        for n in sorted(k for k in files[f] if k > 1):
+            key = files[f][n][0]
+            if key in stored[table]:
+                out.append((table, f, n, key, "stored"))
+            elif key in seen.setdefault(table, set()):
+                out.append((table, f, n, key, "batch"))
+            seen[table].add(key)
+    return out
+
+
+def quarantine_model(base):
+    files = parse_files(base)
+    stored = stored_keys(base)
+    routes = routed(files)
+
+    def first_ids(table):
+        ids = set()
+        for f, t in routes.items():
+            if t == table:
+                for n, fields in files[f].items():
+                    if n > 1 and re.fullmatch(r"[+-]?[0-9]+", fields[0] or "x"):
+                        ids.add(str(int(fields[0])))
+        return ids
+
+    orders = stored["sales_orders"] | first_ids("sales_orders")
+    products = stored["products"] | first_ids("products")
+    pairs = set(stored["order_lines"])
+    out = []
+    for f in sorted(f for f, t in routes.items() if t == "order_lines"):
+        lines = files[f]
+        nh = len(lines[1])
+        for n in sorted(k for k in lines if k > 1):
+            fields = lines[n]
+            rule = None
+            if len(fields) != nh:
+                rule = "field_count"
+            else:
+                row, bad = type_line(fields, nh, "order_lines")
+                key = key_of("order_lines", row)
+                if bad:
+                    rule = "cast"
+                elif any(row[c] is None for c in ("order_id", "product_id", "unit_price", "quantity", "discount")):
+                    rule = "not_null"
+                elif check_rule("order_lines", row):
+                    rule = "check"
+                elif str(row["order_id"]) not in orders or str(row["product_id"]) not in products:
+                    rule = "foreign_key"
+                elif key in pairs:
+                    rule = "duplicate_key"
+                else:
+                    pairs.add(key)
+            out.append((f, n, "loaded" if rule is None else "quarantined", rule))
+    return out

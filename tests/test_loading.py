@@ -71,3 +71,80 @@ def test_route_files_reports_skipped_and_missing(spark):
         ("/categories.csv", "/employees.csv", "/customers.csv", "/products.csv", "/sales_orders.csv",
          "/order_lines.csv")))
     assert any(v[1] == "missing" for v in got.values())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_check_primary_key_matches_model(spark, scale):
+    from tests.loadsim import primary_key_model
+    base = data_dir(scale)
+    assert rows(loads.check_primary_key(spark, base).collect()) == rows(primary_key_model(base))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_load_quarantine_matches_model(spark, scale):
+    from tests.loadsim import quarantine_model
+    base = data_dir(scale)
+    assert rows(loads.load_quarantine(spark, base).collect()) == rows(quarantine_model(base))
+
+
+def test_load_resume_ends_as_one_uninterrupted_run(spark):
+    from ledgerline.session import run_dir
+    from ledgerline.sources import loading
+    from ledgerline.sources.ledger import read_landing, read_ledger
+    from ledgerline.sources.store import LedgerStore
+
+    base = data_dir("odd")
+    landing, ledger = read_landing(spark, base), read_ledger(spark, base)
+    once_root, twice_root = run_dir(spark, "resume_once"), run_dir(spark, "resume_twice")
+    once = LedgerStore(spark, base, f"{once_root}/tables")
+    full = loading.load_resume(spark, landing, ledger, once, f"{once_root}/journal", files_per_commit=100)
+    twice = LedgerStore(spark, base, f"{twice_root}/tables")
+    for stop in (1, 2, 3):
+        loading.load_resume(spark, landing, ledger, twice, f"{twice_root}/journal", stop_after=stop)
+    resumed = loading.load_resume(spark, landing, ledger, twice, f"{twice_root}/journal")
+    assert rows(resumed.collect()) == rows(full.collect())
+    assert rows(resumed.collect()) == rows(simulate(base)[0])
+    for table in ("employees", "customers", "products", "sales_orders", "order_lines", "categories"):
+        assert rows(twice.table(table).collect()) == rows(once.table(table).collect())
+
+
+def test_load_atomic_laws(spark):
+    base = data_dir("odd")
+    accepted = loads.load_atomic(spark, base)
+    keys = [r.product_id for r in accepted.collect()]
+    assert len(keys) == len(set(keys))
+    stored = {r[0] for r in duckdb.sql(f"SELECT product_id FROM '{base}/products.parquet'").fetchall()}
+    assert not set(keys) & stored
+
+
+def test_table_append_keeps_rows_and_schema(spark):
+    base = data_dir("odd")
+    after = loads.table_append(spark, base)
+    n_stored = duckdb.sql(f"SELECT count(*) FROM '{base}/order_lines.parquet'").fetchall()[0][0]
+    n_new = loads.coerce_types(spark, base).where("size(bad_columns) = 0").count()
+    assert after.count() == n_stored + n_new
+    assert [f.name for f in after.schema.fields] == ["order_id", "product_id", "unit_price", "quantity",
+                                                     "discount", "arrived_at"]
+
+
+def test_orders_merge_never_overwrites(spark):
+    base = data_dir("odd")
+    merged = loads.orders_merge(spark, base)
+    stored = duckdb.sql(f"SELECT * FROM '{base}/sales_orders.parquet'").fetchall()
+    got = {r.order_id: tuple(r) for r in merged.collect()}
+    assert len(got) == merged.count()
+    assert all(got[r[0]] == tuple(r) for r in stored)
+
+
+def test_create_tables_is_harmless_to_existing_tables(spark):
+    from ledgerline.session import run_dir
+    from ledgerline.sources.tables import create_ledger_tables
+
+    root = run_dir(spark, "create")
+    first = create_ledger_tables(spark, "ledger_test_db", f"{root}/wh").collect()
+    spark.sql("INSERT INTO ledger_test_db.categories VALUES (1, 'Drinks', NULL)")
+    again = create_ledger_tables(spark, "ledger_test_db", f"{root}/wh").collect()
+    assert rows(first) == rows(again)
+    assert spark.table("ledger_test_db.categories").count() == 1
+    nullable = {(r.table_name, r.column_name): r.nullable for r in first}
+    assert nullable[("order_lines", "discount")] is False and nullable[("order_lines", "arrived_at")] is True
