@@ -102,3 +102,14 @@ def order_totals_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = _write(totals.backfill_order_totals(orders, old), f"{root}/sales_orders_stored")
     refreshed = incremental.refresh_order_totals(stored, lines, new)
     return _write(refreshed, f"{root}/sales_orders").select("order_id", "total_price")
+
+
+def stock_admission(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admit every line against stock in arrival order; write the decisions and each product's closing stock."""
+    from ledgerline.operators import stock
+
+    root = run_dir(spark, "stock_admission")
+    products = _t(spark, base_dir, "products")
+    decisions = _write(stock.stock_admission(_t(spark, base_dir, "order_lines"), products), f"{root}/decisions")
+    _write(stock.closing_stock(products, decisions), f"{root}/products_stock")
+    return decisions
