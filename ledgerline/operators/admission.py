@@ -67,15 +67,24 @@ def first_valid_lines(valid: DataFrame) -> DataFrame:
     )
 
 
-def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                 taken_pairs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split delivered lines into (accepted, quarantined-with-rule).
 
     Accepted: the rows of :func:`lines_accepted_first`. Quarantined: every other
     input row with the first rule it breaks; the surplus copies of an accepted
     row are quarantined as ``duplicate_key``, so accepted plus quarantined equal
-    the input, multiplicities included.
+    the input, multiplicities included. ``taken_pairs`` lists (order_id,
+    product_id) pairs accepted before these lines, which are then duplicates.
     """
     judged = judge_lines(lines, orders, products)
+    if taken_pairs is not None:
+        taken = taken_pairs.select("order_id", "product_id").distinct().withColumn("_taken", F.lit(True))
+        judged = judged.join(taken, ["order_id", "product_id"], "left").select(
+            *lines.columns,
+            F.when(F.col("rule").isNull() & F.col("_taken"), F.lit("duplicate_key")).otherwise(F.col("rule"))
+            .alias("rule"),
+        )
     valid = judged.where(F.col("rule").isNull()).select(*LINE_COLUMNS)
     accepted = first_valid_lines(valid)
     # Valid rows as (version, copies); the accepted version gives up one copy.
