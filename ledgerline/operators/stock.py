@@ -10,8 +10,9 @@ sees as little as possible:
 * Lines of unknown products, lines without a positive quantity and lines of
   products with null stock (unlimited) are decided with plain DataFrame
   operations; for null stock only the key rule applies, a grouped minimum.
-* Lines of stocked products are folded per product with ``applyInPandas``.
-  The fold runs in phases: at remaining stock r, every line with quantity
+* Lines of stocked products are hash-partitioned by product and sorted by
+  arrival inside each partition; ``mapInPandas`` streams through the sorted
+  partition, so no product's lines are ever held at once. The fold runs in phases: at remaining stock r, every line with quantity
   above r is rejected for good (stock never grows), and the longest prefix of
   the others whose running sum fits r is accepted in one vectorised
   ``cumsum``. The line that overflows is rejected and the next phase starts
@@ -30,23 +31,24 @@ from ledgerline.operators.admission import first_valid_lines
 DECISION_SCHEMA = (
     "order_id long, product_id long, arrived_at timestamp_ntz, quantity smallint, accepted boolean, stock_after long"
 )
-_ORDER = ["arrived_at", "order_id", "unit_price", "quantity", "discount"]
+ARRIVAL = ["arrived_at", "order_id", "unit_price", "quantity", "discount"]
 
 
-def fold_product(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit one product's lines in arrival order against its opening stock (``_stock``)."""
-    pdf = pdf.sort_values(_ORDER, na_position="first", kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    opening = int(pdf["_stock"].iloc[0])
-    q = pdf["quantity"].fillna(0).astype("int64").to_numpy()
-    orders = pdf["order_id"].to_numpy()
-    eligible = pdf["_eligible"].to_numpy(dtype=bool) & (q > 0) & (q <= max(opening, 0))
+def fold_run(q: np.ndarray, orders: np.ndarray, eligible: np.ndarray, remaining: int,
+             taken: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """Fold one product's lines (already in arrival order) from ``remaining`` stock.
+
+    Returns (accepted flags, remaining stock, accepted order ids). Each phase
+    rejects for good every line above the remaining stock, accepts in one
+    ``cumsum`` the longest prefix of the rest that fits, and restarts after
+    the line that overflows.
+    """
+    n = q.size
     accepted = np.zeros(n, dtype=bool)
-    taken = np.empty(0, dtype=orders.dtype)
-    remaining, start = opening, 0
+    start = 0
     while start < n and remaining > 0:
         idx = np.nonzero(eligible[start:] & (q[start:] <= remaining))[0] + start
-        if taken.size:
+        if taken.size and idx.size:
             idx = idx[~np.isin(orders[idx], taken)]
         if idx.size == 0:
             break
@@ -62,11 +64,41 @@ def fold_product(pdf: pd.DataFrame) -> pd.DataFrame:
         if not over.size:
             break
         start = idx[cut] + 1
-    stock_after = opening - np.cumsum(np.where(accepted, q, 0))
-    return pd.DataFrame({
-        "order_id": pdf["order_id"], "product_id": pdf["product_id"], "arrived_at": pdf["arrived_at"],
-        "quantity": pdf["quantity"], "accepted": accepted, "stock_after": stock_after,
-    })
+    return accepted, remaining, taken
+
+
+def fold_sorted_partition(batches):
+    """Fold a partition sorted by (product_id, arrival), batch by batch.
+
+    Products are contiguous, so only the product that straddles two Arrow
+    batches carries state (its remaining stock and accepted order ids) into
+    the next batch; memory stays at one batch however many lines a product has.
+    """
+    current, remaining, taken = None, 0, np.empty(0, dtype=np.int64)
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+        pids = pdf["product_id"].to_numpy()
+        q = pdf["quantity"].fillna(0).astype("int64").to_numpy()
+        orders = pdf["order_id"].to_numpy(dtype=np.int64)
+        eligible = pdf["_eligible"].to_numpy(dtype=bool) & (q > 0)
+        opening = pdf["_stock"].to_numpy(dtype=np.int64)
+        accepted = np.zeros(n, dtype=bool)
+        stock_after = np.empty(n, dtype=np.int64)
+        starts = np.flatnonzero(np.r_[True, pids[1:] != pids[:-1]])
+        ends = np.r_[starts[1:], n]
+        for s, e in zip(starts, ends):
+            if pids[s] != current:
+                current, remaining, taken = pids[s], int(opening[s]), np.empty(0, dtype=np.int64)
+            before = remaining
+            flags, remaining, taken = fold_run(q[s:e], orders[s:e], eligible[s:e], remaining, taken)
+            accepted[s:e] = flags
+            stock_after[s:e] = before - np.cumsum(np.where(flags, q[s:e], 0))
+        yield pd.DataFrame({
+            "order_id": pdf["order_id"], "product_id": pdf["product_id"], "arrived_at": pdf["arrived_at"],
+            "quantity": pdf["quantity"], "accepted": accepted, "stock_after": stock_after,
+        })
 
 
 def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame | None = None,
@@ -114,10 +146,15 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
                   .otherwise(F.array_repeat(F.lit(False), F.col("_n").cast("int")))).alias("accepted"),
         F.lit(None).cast("long").alias("stock_after"))
 
-    stocked = joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
-        "order_id", "product_id", "arrived_at", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
-        F.col("discount").cast("double").alias("discount"), "_stock", "_eligible")
-    folded = stocked.groupBy("product_id").applyInPandas(fold_product, DECISION_SCHEMA)
+    # Secondary sort: hash by product, then arrival order inside each partition; the fold
+    # streams through the sorted partition instead of materialising any product's group.
+    stocked = (
+        joined.where(F.col("_known") & F.col("_stock").isNotNull())
+        .repartition("product_id")
+        .sortWithinPartitions("product_id", *ARRIVAL)
+        .select("order_id", "product_id", "arrived_at", "quantity", "_stock", "_eligible")
+    )
+    folded = stocked.mapInPandas(fold_sorted_partition, DECISION_SCHEMA)
     return unknown.unionByName(unlimited).unionByName(folded)
 
 

@@ -56,3 +56,18 @@ def test_matches_sequential_model(spark, scale):
     assert rows(decisions.collect()) == rows(expected)
     closing = {r.product_id: r.units_in_stock for r in stock.closing_stock(p_df, decisions).collect()}
     assert closing == remaining
+
+
+def test_products_straddling_arrow_batches(spark):
+    base = data_dir("odd")
+    lines = duckdb.sql(f"SELECT order_id, product_id, unit_price, quantity, discount, arrived_at "
+                       f"FROM '{base}/order_lines.parquet'").fetchall()
+    prods = duckdb.sql(f"SELECT product_id, units_in_stock FROM '{base}/products.parquet'").fetchall()
+    expected, _ = sequential_model(lines, prods)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = stock.stock_admission(spark.read.parquet(f"{base}/order_lines.parquet"),
+                                    spark.read.parquet(f"{base}/products.parquet")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert rows(got) == rows(expected)
