@@ -45,12 +45,20 @@ def test_customer_spend_udf_matches_sql(spark, scale):
 
 
 def test_add_column_default_changes_schema_and_defaults_later_rows(spark):
+    from ledgerline.session import run_dir
+
     base = data_dir("sf0.001")
     table = sql_surface.add_column_default(spark, base)
     assert rows(table.collect()) == rows(duck(base).execute(totals.ADD_COLUMN_DEFAULT_SQL).fetchall())
-    db = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("ledger_")][-1]
-    spark.sql(f"INSERT INTO {db}.sales_orders (order_id, customer_id) VALUES (-1, 'NEW')")
-    assert spark.table(f"{db}.sales_orders").where("order_id = -1").first().total_price == Decimal("0.00")
+    root = run_dir(spark, "add_column_test")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS add_col_test LOCATION '{root}'")
+    spark.sql("CREATE TABLE add_col_test.orders USING parquet AS SELECT * FROM {o}",
+              o=spark.read.parquet(f"{base}/sales_orders.parquet"))
+    sql_surface.add_total_column(spark, "add_col_test.orders")
+    spark.sql("INSERT INTO add_col_test.orders (order_id, customer_id) VALUES (-1, 'NEW')")
+    after = spark.table("add_col_test.orders")
+    assert after.where("order_id = -1").first().total_price == Decimal("0.00")
+    assert after.where("total_price <> 0").count() == 0
 
 
 def test_publish_replaces_earlier_versions(spark):
