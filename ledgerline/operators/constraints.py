@@ -219,3 +219,14 @@ SELECT order_id, product_id, count(*) AS n_rows,
        count(DISTINCT (order_id, product_id, unit_price, quantity, discount, arrived_at)) AS n_versions
 FROM order_lines GROUP BY order_id, product_id HAVING count(*) > 1
 """
+
+
+def require_none(violations: DataFrame, what: str = "constraint") -> DataFrame:
+    """``violations`` unchanged, but evaluating it fails on the first violation row.
+
+    For callers that want a load to stop rather than report: the check runs
+    inside the same job as whatever consumes the result, via ``raise_error``.
+    """
+    message = F.concat(F.lit(f"{what} violated: "), F.to_json(F.struct(*violations.columns)))
+    # A predicate, not a dropped column, so that column pruning cannot skip it.
+    return violations.where(F.coalesce(F.raise_error(message).cast("boolean"), F.lit(True)))
