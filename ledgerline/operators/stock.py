@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.admission import first_valid_lines
@@ -67,6 +67,15 @@ def fold_run(q: np.ndarray, orders: np.ndarray, eligible: np.ndarray, remaining:
     return accepted, remaining, taken
 
 
+FOLD_SCHEMA = (
+    "order_id long, product_id long, arrived_at timestamp_ntz, unit_price double, quantity smallint, "
+    "discount double, accepted boolean, stock_after long"
+)
+
+# Products with more lines than this are folded over their bounded relevant prefix only.
+HOT_PRODUCT_LINES = 2_000_000
+
+
 def fold_sorted_partition(batches):
     """Fold a partition sorted by (product_id, arrival), batch by batch.
 
@@ -92,22 +101,98 @@ def fold_sorted_partition(batches):
             if pids[s] != current:
                 current, remaining, taken = pids[s], int(opening[s]), np.empty(0, dtype=np.int64)
             before = remaining
-            flags, remaining, taken = fold_run(q[s:e], orders[s:e], eligible[s:e], remaining, taken)
-            accepted[s:e] = flags
-            stock_after[s:e] = before - np.cumsum(np.where(flags, q[s:e], 0))
+            accepted[s:e], remaining, taken = fold_run(q[s:e], orders[s:e], eligible[s:e], remaining, taken)
+            stock_after[s:e] = before - np.cumsum(np.where(accepted[s:e], q[s:e], 0))
         yield pd.DataFrame({
             "order_id": pdf["order_id"], "product_id": pdf["product_id"], "arrived_at": pdf["arrived_at"],
-            "quantity": pdf["quantity"], "accepted": accepted, "stock_after": stock_after,
+            "unit_price": pdf["unit_price"], "quantity": pdf["quantity"], "discount": pdf["discount"],
+            "accepted": accepted, "stock_after": stock_after,
         })
 
 
+def _mark_relevant(stocked: DataFrame) -> DataFrame:
+    """Flag the lines the fold must see; every other line is certainly rejected and changes nothing.
+
+    With opening stock S, lines of quantity q are accepted only while the
+    remaining stock is at least q, and each lowers it by q, so the accepted
+    ones are a prefix of the product's q-lines of at most floor(S/q) lines,
+    not counting lines skipped because their key was already accepted (at
+    most the number of repeated keys among them). Lines after that prefix
+    are rejected whatever happens before them. The prefix is found with
+    hourly counts and a running total over the (small) per-hour table; the
+    whole hour holding the cut is kept. A product's fold therefore sees about
+    S * ln(S) lines plus one hour, however many lines the product has.
+    """
+    cand = stocked.where(F.col("_eligible") & (F.col("quantity") <= F.col("_stock")))
+    pair = ["order_id", "product_id"]
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL])
+    first = cand.groupBy(*pair).agg(F.min(arrival).alias("_first"))
+    repeats = (
+        cand.join(first, pair)
+        .where(F.struct(*[F.col(c) for c in ARRIVAL]) != F.col("_first"))
+        .groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_m"))
+    )
+    hourly = cand.groupBy("product_id", "quantity", "_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("_stock").alias("_s"))
+    running = F.sum("_n").over(
+        Window.partitionBy("product_id", "quantity").orderBy("_hour")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    limit = F.floor(F.col("_s") / F.col("quantity")) + F.coalesce(F.col("_m"), F.lit(0))
+    needed = (
+        hourly.join(repeats, ["product_id", "quantity"], "left")
+        .withColumn("_before", running - F.col("_n"))
+        .where(F.col("_before") < limit)
+        .select("product_id", "quantity", "_hour", F.lit(True).alias("_relevant"))
+    )
+    return stocked.join(needed, ["product_id", "quantity", "_hour"], "left").withColumn(
+        "_relevant", F.coalesce(F.col("_relevant"), F.lit(False)) & F.col("_eligible")
+        & (F.col("quantity") <= F.col("_stock")))
+
+
+def _stock_after(decided: DataFrame) -> DataFrame:
+    """Remaining stock after each line: opening stock minus accepted quantities up to it.
+
+    Windows run per (product, hour), with the hour's starting usage taken
+    from a running total over per-hour sums, so no window spans a product's
+    whole history. Among exact copies the accepted one sorts first.
+    """
+    hour = F.date_trunc("hour", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz")))
+    used = F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0)).cast("long")
+    decided = decided.withColumn("_hour", hour).withColumn("_used", used)
+    per_hour = decided.groupBy("product_id", "_hour").agg(F.sum("_used").alias("_h"))
+    offsets = per_hour.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_h").over(Window.partitionBy("product_id").orderBy("_hour")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("product_id", "_hour", "_offset")
+    within = F.sum("_used").over(
+        Window.partitionBy("product_id", "_hour")
+        .orderBy(*[F.col(c) for c in ARRIVAL], F.col("accepted").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return decided.join(offsets, ["product_id", "_hour"]).withColumn(
+        "stock_after", F.col("_stock") - F.col("_offset") - within)
+
+
+def _fold(stocked: DataFrame) -> DataFrame:
+    """Fold lines of stocked products: hash by product, arrival order inside each partition (a
+    secondary sort), and stream the sorted partition through the fold batch by batch."""
+    return (
+        stocked.repartition("product_id")
+        .sortWithinPartitions("product_id", *ARRIVAL)
+        .select("order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "_stock", "_eligible")
+        .mapInPandas(fold_sorted_partition, FOLD_SCHEMA)
+    )
+
+
 def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame | None = None,
-                    taken_pairs: DataFrame | None = None) -> DataFrame:
+                    taken_pairs: DataFrame | None = None, hot_product_lines: int = HOT_PRODUCT_LINES) -> DataFrame:
     """One decision per line: ``accepted`` and ``stock_after`` (null for null stock or unknown product).
 
     ``opening`` (product_id, units_in_stock) overrides the catalogue stock, and
     ``taken_pairs`` (order_id, product_id) lists pairs accepted earlier, so a
-    stream can continue the fold batch after batch.
+    stream can continue the fold batch after batch. Products with more than
+    ``hot_product_lines`` lines are folded over their relevant prefix only
+    (see :func:`_mark_relevant`), so no task's fold grows with a hot product.
     """
     stock = opening if opening is not None else products.select("product_id", "units_in_stock")
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
@@ -146,15 +231,28 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
                   .otherwise(F.array_repeat(F.lit(False), F.col("_n").cast("int")))).alias("accepted"),
         F.lit(None).cast("long").alias("stock_after"))
 
-    # Secondary sort: hash by product, then arrival order inside each partition; the fold
-    # streams through the sorted partition instead of materialising any product's group.
-    stocked = (
-        joined.where(F.col("_known") & F.col("_stock").isNotNull())
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", *ARRIVAL)
-        .select("order_id", "product_id", "arrived_at", "quantity", "_stock", "_eligible")
+    stocked = joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
+        "order_id", "product_id", "arrived_at", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
+        F.col("discount").cast("double").alias("discount"), "_stock", "_eligible",
+        F.date_trunc("hour", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz")))
+        .alias("_hour"),
     )
-    folded = stocked.mapInPandas(fold_sorted_partition, DECISION_SCHEMA)
+    per_product = stocked.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    hot = per_product.where(F.col("_lines") > F.lit(hot_product_lines)).select("product_id")
+    decision_cols = ["order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after"]
+    if hot.isEmpty():
+        folded = _fold(stocked).select(*decision_cols)
+    else:
+        marked = stocked.join(hot.withColumn("_hot", F.lit(True)), "product_id", "left")
+        cool = _fold(marked.where(F.col("_hot").isNull())).select(*decision_cols)
+        hot_lines = _mark_relevant(marked.where(F.col("_hot")))
+        relevant = _fold(hot_lines.where(F.col("_relevant"))).drop("stock_after")
+        certain = hot_lines.where(~F.col("_relevant")).select(
+            "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount",
+            F.lit(False).alias("accepted"))
+        opening_of = hot_lines.select("product_id", "_stock").distinct()
+        folded = cool.unionByName(
+            _stock_after(relevant.unionByName(certain).join(opening_of, "product_id")).select(*decision_cols))
     return unknown.unionByName(unlimited).unionByName(folded)
 
 

@@ -43,8 +43,8 @@ def test_fixture_stock_ten_requests_six_seven_three(spark):
     assert got == [(100, True, 4), (101, False, 4), (102, True, 1)]
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
-def test_matches_sequential_model(spark, scale):
+@pytest.mark.parametrize("scale,hot", [("odd", 0), ("sf0.001", 10**9), ("sf0.01", 0), ("sf0.01", 10**9)])
+def test_matches_sequential_model(spark, scale, hot):
     base = data_dir(scale)
     lines = duckdb.sql(f"SELECT order_id, product_id, unit_price, quantity, discount, arrived_at "
                        f"FROM '{base}/order_lines.parquet'").fetchall()
@@ -52,7 +52,7 @@ def test_matches_sequential_model(spark, scale):
     expected, remaining = sequential_model(lines, prods)
     l_df = spark.read.parquet(f"{base}/order_lines.parquet")
     p_df = spark.read.parquet(f"{base}/products.parquet")
-    decisions = stock.stock_admission(l_df, p_df)
+    decisions = stock.stock_admission(l_df, p_df, hot_product_lines=hot)
     assert rows(decisions.collect()) == rows(expected)
     closing = {r.product_id: r.units_in_stock for r in stock.closing_stock(p_df, decisions).collect()}
     assert closing == remaining
@@ -67,7 +67,33 @@ def test_products_straddling_arrow_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = stock.stock_admission(spark.read.parquet(f"{base}/order_lines.parquet"),
-                                    spark.read.parquet(f"{base}/products.parquet")).collect()
+                                    spark.read.parquet(f"{base}/products.parquet"), hot_product_lines=100).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert rows(got) == rows(expected)
+
+
+def test_fold_sees_a_bounded_prefix_of_a_hot_product(spark):
+    from pyspark.sql import functions as F
+    # A made-up hot product: 20,000 lines over 400 hours against a stock of 5.
+    n = 20000
+    lines = spark.range(n).select(
+        (F.col("id") + 1).alias("order_id"), F.lit(7).cast("long").alias("product_id"),
+        F.lit(1).cast("decimal(10,2)").alias("unit_price"), (F.col("id") % 3 + 1).cast("smallint").alias("quantity"),
+        F.lit(0).cast("decimal(5,4)").alias("discount"),
+        (F.lit("2024-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id") * 72))
+        .alias("arrived_at"))
+    products = spark.createDataFrame([(7, 5)], "product_id bigint, units_in_stock smallint")
+    stocked = (lines.join(products.select("product_id", F.col("units_in_stock").cast("long").alias("_stock")), "product_id")
+               .withColumn("_eligible", F.lit(True))
+               .withColumn("_hour", F.date_trunc("hour", "arrived_at")))
+    relevant = stock._mark_relevant(stocked).where("_relevant").count()
+    assert relevant <= 3 * 50 + 5  # at most the hours holding the first few lines of each quantity
+    for threshold in (0, stock.HOT_PRODUCT_LINES):
+        decided = stock.stock_admission(lines, products, hot_product_lines=threshold)
+        got = sorted((r.order_id, r.accepted, r.stock_after) for r in decided.where("order_id <= 8").collect())
+        assert got == [(1, True, 4), (2, True, 2), (3, False, 2), (4, True, 1), (5, False, 1), (6, False, 1),
+                       (7, True, 0), (8, False, 0)]
+        assert decided.where("accepted").count() == 4
+        assert decided.where("order_id = 20000").first().stock_after == 0
+        assert stock.closing_stock(products, decided).first().units_in_stock == 0
