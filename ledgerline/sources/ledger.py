@@ -55,3 +55,28 @@ def read_landing(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("line_no").cast("bigint"),
         F.col("line").cast("string"),
     )
+
+
+def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Dropped files under ``root`` (for example ``inbound/YYYYMMDD/<batch>/*.csv``) as landing lines.
+
+    Each file is read whole (``wholetext``) so that its lines can be numbered;
+    drops are files of moderate size, and every file is still its own task.
+    ``file_name`` is the path relative to ``root``; a final line break adds no
+    empty last line.
+    """
+    base = root.rstrip("/")
+    files = spark.read.option("recursiveFileLookup", "true").text(base, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value")
+    )
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    return files.select(relative.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
+def _escape(text: str) -> str:
+    import re
+
+    return re.escape(text)

@@ -9,8 +9,6 @@ source file, so a redone file replaces its own rows and nothing else).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +28,13 @@ class LedgerStore:
         return f"{self.delta_dir}/{name}"
 
     def _has_delta(self, name: str) -> bool:
-        path = self._delta_path(name)
-        if path.startswith("file:") or "://" not in path:
-            local = path[len("file:"):] if path.startswith("file:") else path
-            return os.path.isdir(local) and any(not n.startswith(("_", ".")) for n in os.listdir(local))
+        """True when rows were appended to ``name`` (any data file or partition folder exists)."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath = jvm.org.apache.hadoop.fs.Path(self._delta_path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return fs.exists(hpath) and any(
+            not status.getPath().getName().startswith(("_", ".")) for status in fs.listStatus(hpath)
+        )
 
     def appended(self, name: str) -> DataFrame | None:
         if not self._has_delta(name):
