@@ -424,3 +424,44 @@ SELECT l.order_id, l.product_id, l.arrived_at, l.unit_price, p.list_price,
 FROM order_lines l JOIN products p ON p.product_id = l.product_id
 WHERE l.unit_price IS NOT NULL AND p.list_price IS NOT NULL AND l.unit_price <> p.list_price
 """
+
+
+def late_lines_by_month(orders: DataFrame, lines: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per calendar month of sale: lines that reached the ledger more than ``late_days`` days after the
+    sale, their units and revenue, and their share of the month's lines.
+
+    Late lines change closed months; this tells how much each month moved after the fact.
+    """
+    sold = orders.where(F.col("sold_at").isNotNull()).select("order_id", "sold_at")
+    late = F.col("arrived_at") > F.col("sold_at") + F.make_dt_interval(F.lit(late_days))
+    per_line = lines.select("order_id", "arrived_at", "quantity", amount_rate().alias("amount")).join(sold, "order_id")
+    return (
+        per_line.groupBy(F.trunc(F.to_date("sold_at"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(late, F.lit(1))).alias("n_late"),
+            F.sum(F.when(late, F.col("quantity"))).alias("late_units"),
+            F.sum(F.when(late, F.col("amount"))).alias("late_amount"),
+        )
+        .select(
+            "month",
+            F.col("n_lines").cast("bigint"),
+            F.col("n_late").cast("bigint"),
+            F.col("late_units").cast("bigint"),
+            to_money(F.col("late_amount"), REVENUE_TYPE).alias("late_revenue"),
+            F.round(F.col("n_late") / F.col("n_lines"), 6).alias("late_share"),
+        )
+    )
+
+
+LATE_LINES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', o.sold_at) AS DATE) AS month, count(*) AS n_lines,
+       count(*) FILTER (WHERE l.arrived_at > o.sold_at + INTERVAL 30 DAY) AS n_late,
+       CAST(sum(l.quantity) FILTER (WHERE l.arrived_at > o.sold_at + INTERVAL 30 DAY) AS BIGINT) AS late_units,
+       CAST(round(sum(l.unit_price * l.quantity * (1 - l.discount))
+                  FILTER (WHERE l.arrived_at > o.sold_at + INTERVAL 30 DAY), 2) AS DECIMAL(20,2)) AS late_revenue,
+       round(count(*) FILTER (WHERE l.arrived_at > o.sold_at + INTERVAL 30 DAY) / count(*), 6) AS late_share
+FROM order_lines l JOIN sales_orders o ON o.order_id = l.order_id
+WHERE o.sold_at IS NOT NULL
+GROUP BY 1
+"""

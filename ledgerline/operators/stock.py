@@ -264,3 +264,19 @@ def closing_stock(products: DataFrame, decisions: DataFrame, opening: DataFrame
         "product_id",
         (F.col("units_in_stock").cast("long") - F.coalesce(F.col("_used"), F.lit(0)).cast("long")).alias("units_in_stock"),
     )
+
+
+def stockouts(decisions: DataFrame) -> DataFrame:
+    """Per stocked product with lines: when its remaining stock first reached zero (null if never),
+    how many lines were refused for lack of stock, and the units they asked for.
+
+    A refusal for stock is a line of positive quantity that was not accepted while its product had
+    stock recorded; lines refused for other reasons (bad quantity, repeated key) are not counted.
+    """
+    stocked = decisions.where(F.col("stock_after").isNotNull())
+    return stocked.groupBy("product_id").agg(
+        F.min(F.when(F.col("accepted") & (F.col("stock_after") <= 0), F.col("arrived_at"))).alias("sold_out_at"),
+        F.count(F.when(~F.col("accepted") & (F.col("quantity") > 0), F.lit(1))).cast("bigint").alias("n_refused"),
+        F.sum(F.when(~F.col("accepted") & (F.col("quantity") > 0), F.col("quantity"))).cast("bigint")
+        .alias("units_refused"),
+    )

@@ -140,3 +140,7 @@ def top_customers_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.orders_without_lines(_t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"))
+
+
+def late_lines_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_lines_by_month(_t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"))

@@ -113,3 +113,11 @@ def stock_admission(spark: SparkSession, base_dir: str) -> DataFrame:
     decisions = _write(stock.stock_admission(_t(spark, base_dir, "order_lines"), products), f"{root}/decisions")
     _write(stock.closing_stock(products, decisions), f"{root}/products_stock")
     return decisions
+
+
+def product_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each stocked product sold out under arrival-order admission, and what was refused."""
+    from ledgerline.operators import stock
+
+    decisions = stock.stock_admission(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"))
+    return stock.stockouts(decisions)

@@ -63,3 +63,11 @@ def test_seller_order_counts_ci_folds_case_accents_and_spaces(spark):
         key=str,
     )
     assert out == sorted([("usa", "jose")] * 3 + [(None, "łukasz"), ("finland", None)], key=str)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_late_lines_by_month_matches_sql(spark, scale):
+    base = data_dir(scale)
+    got = reporting.late_lines_by_month(spark, base).collect()
+    expected = duck(base).execute(reports.LATE_LINES_BY_MONTH_SQL).fetchall()
+    assert rows(got) == rows([(*r[:5], float(r[5])) for r in expected])

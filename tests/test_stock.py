@@ -97,3 +97,25 @@ def test_fold_sees_a_bounded_prefix_of_a_hot_product(spark):
         assert decided.where("accepted").count() == 4
         assert decided.where("order_id = 20000").first().stock_after == 0
         assert stock.closing_stock(products, decided).first().units_in_stock == 0
+
+
+def test_stockouts_match_sequential_model(spark):
+    base = data_dir("odd")
+    lines = duckdb.sql(f"SELECT order_id, product_id, unit_price, quantity, discount, arrived_at "
+                       f"FROM '{base}/order_lines.parquet'").fetchall()
+    prods = duckdb.sql(f"SELECT product_id, units_in_stock FROM '{base}/products.parquet'").fetchall()
+    decisions, _ = sequential_model(lines, prods)
+    expected = {}
+    for o, p, at, q, ok, after in decisions:
+        if after is None:
+            continue
+        e = expected.setdefault(p, [None, 0, None])
+        if ok and after <= 0 and (e[0] is None or at < e[0]):
+            e[0] = at
+        if not ok and q is not None and q > 0:
+            e[1] += 1
+            e[2] = (e[2] or 0) + q
+    from ledgerline.plans import validation
+    got = {r.product_id: [r.sold_out_at, r.n_refused, r.units_refused]
+           for r in validation.product_stockouts(spark, base).collect()}
+    assert got == expected
