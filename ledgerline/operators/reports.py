@@ -465,3 +465,39 @@ FROM order_lines l JOIN sales_orders o ON o.order_id = l.order_id
 WHERE o.sold_at IS NOT NULL
 GROUP BY 1
 """
+
+
+def customer_order_span(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every customer's first and latest sale time and number of orders, for churn follow-up.
+
+    Orders are counted per customer before meeting the customer table, so a
+    customer with a third of all orders is one partial count per task. A
+    customer without orders keeps null times and zero orders; orders without
+    a sale time count but do not move the times.
+    """
+    per_customer = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min("sold_at").alias("first_order_at"),
+            F.max("sold_at").alias("last_order_at"),
+            F.count(F.lit(1)).alias("n_orders"),
+        )
+    )
+    return customers.select("customer_id", "company_name", "country").join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        "company_name",
+        "country",
+        "first_order_at",
+        "last_order_at",
+        F.coalesce(F.col("n_orders"), F.lit(0)).cast("bigint").alias("n_orders"),
+    )
+
+
+CUSTOMER_ORDER_SPAN_SQL = """
+SELECT c.customer_id, c.company_name, c.country,
+       min(o.sold_at) AS first_order_at, max(o.sold_at) AS last_order_at,
+       CAST(count(o.order_id) AS BIGINT) AS n_orders
+FROM customers c LEFT JOIN sales_orders o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.company_name, c.country
+"""

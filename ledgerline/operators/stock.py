@@ -280,3 +280,22 @@ def stockouts(decisions: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("accepted") & (F.col("quantity") > 0), F.col("quantity"))).cast("bigint")
         .alias("units_refused"),
     )
+
+
+def admission_by_arrival_day(decisions: DataFrame) -> DataFrame:
+    """Per product and day of arrival: lines and units accepted, and lines and units refused.
+
+    Shows the days on which demand outran stock. Refused units count only
+    lines of positive quantity (units actually asked for); every refused line
+    is counted in ``n_refused``. One partial aggregate per task absorbs a hot
+    product-day before the shuffle.
+    """
+    refused = ~F.col("accepted")
+    asked = refused & (F.col("quantity") > 0)
+    return decisions.groupBy("product_id", F.to_date("arrived_at").alias("arrival_day")).agg(
+        F.count(F.when(F.col("accepted"), F.lit(1))).cast("bigint").alias("n_accepted"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("quantity"))), F.lit(0)).cast("bigint")
+        .alias("units_accepted"),
+        F.count(F.when(refused, F.lit(1))).cast("bigint").alias("n_refused"),
+        F.coalesce(F.sum(F.when(asked, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_refused"),
+    )

@@ -144,3 +144,7 @@ def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_lines_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.late_lines_by_month(_t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"))
+
+
+def customer_order_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_order_span(_t(spark, base_dir, "customers"), _t(spark, base_dir, "sales_orders"))

@@ -121,3 +121,11 @@ def product_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     decisions = stock.stock_admission(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"))
     return stock.stockouts(decisions)
+
+
+def stock_admission_by_arrival_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted and refused lines and units per product and arrival day under arrival-order admission."""
+    from ledgerline.operators import stock
+
+    decisions = stock.stock_admission(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"))
+    return stock.admission_by_arrival_day(decisions)

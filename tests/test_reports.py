@@ -71,3 +71,30 @@ def test_late_lines_by_month_matches_sql(spark, scale):
     got = reporting.late_lines_by_month(spark, base).collect()
     expected = duck(base).execute(reports.LATE_LINES_BY_MONTH_SQL).fetchall()
     assert rows(got) == rows([(*r[:5], float(r[5])) for r in expected])
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_customer_order_span_matches_sql(spark, scale):
+    base = data_dir(scale)
+    got = reporting.customer_order_span(spark, base).collect()
+    expected = duck(base).execute(reports.CUSTOMER_ORDER_SPAN_SQL).fetchall()
+    assert rows(got) == rows(expected)
+
+
+def test_customer_order_span_keeps_orderless_customers_and_undated_orders(spark):
+    customers = spark.createDataFrame(
+        [("A", "Alpha", "PT"), ("B", "Beta", None), ("C", "Gamma", "BR")],
+        "customer_id string, company_name string, country string",
+    )
+    orders = spark.createDataFrame(
+        [(1, "A", "2024-03-01 10:00:00"), (2, "A", None), (3, "A", "2024-01-05 09:00:00"),
+         (4, "B", None), (5, None, "2024-02-02 00:00:00"), (6, "Z", "2024-02-02 00:00:00")],
+        "order_id bigint, customer_id string, t string",
+    ).selectExpr("order_id", "customer_id", "CAST(t AS TIMESTAMP_NTZ) AS sold_at")
+    got = {r.customer_id: (str(r.first_order_at), str(r.last_order_at), r.n_orders)
+           for r in reports.customer_order_span(customers, orders).collect()}
+    assert got == {
+        "A": ("2024-01-05 09:00:00", "2024-03-01 10:00:00", 3),
+        "B": ("None", "None", 1),
+        "C": ("None", "None", 0),
+    }

@@ -119,3 +119,25 @@ def test_stockouts_match_sequential_model(spark):
     got = {r.product_id: [r.sold_out_at, r.n_refused, r.units_refused]
            for r in validation.product_stockouts(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_admission_by_arrival_day_matches_sequential_model(spark, scale):
+    base = data_dir(scale)
+    lines = duckdb.sql(f"SELECT order_id, product_id, unit_price, quantity, discount, arrived_at "
+                       f"FROM '{base}/order_lines.parquet'").fetchall()
+    prods = duckdb.sql(f"SELECT product_id, units_in_stock FROM '{base}/products.parquet'").fetchall()
+    decisions, _ = sequential_model(lines, prods)
+    expected = {}
+    for o, p, at, q, ok, after in decisions:
+        e = expected.setdefault((p, at.date() if at is not None else None), [0, 0, 0, 0])
+        if ok:
+            e[0] += 1
+            e[1] += q or 0
+        else:
+            e[2] += 1
+            e[3] += q if q is not None and q > 0 else 0
+    from ledgerline.plans import validation
+    got = {(r.product_id, r.arrival_day): [r.n_accepted, r.units_accepted, r.n_refused, r.units_refused]
+           for r in validation.stock_admission_by_arrival_day(spark, base).collect()}
+    assert got == expected
