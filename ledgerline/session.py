@@ -43,9 +43,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local test session) is a private folder created and registered as the
-    context's checkpoint folder, so every later job of the session uses it.
+    Read from ``spark.checkpoint.dir``. Only when the session names none and
+    runs in local mode (a test or a laptop) is a private folder created and
+    registered as the context's checkpoint folder, so every later job of the
+    session uses it. A cluster session without the setting is refused: a
+    folder on the driver's own disk is invisible to executors and lost with it.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
@@ -56,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on storage every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
     return sc.getCheckpointDir().rstrip("/")
 
