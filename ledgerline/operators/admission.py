@@ -50,6 +50,30 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     return joined.select(*lines.columns, rule.alias("rule"))
 
 
+PAIR = ["order_id", "product_id"]
+
+# A batch with at most this many distinct (order_id, product_id) pairs is broadcast when probing
+# earlier accepted pairs; above it the probe falls back to a shuffled semi-join.
+BROADCAST_PAIRS = 2_000_000
+
+
+def pairs_taken_before(taken_pairs: DataFrame, lines: DataFrame, broadcast_limit: int = BROADCAST_PAIRS) -> DataFrame:
+    """The distinct earlier accepted (order_id, product_id) pairs that ``lines`` mention, flagged ``_taken``.
+
+    The earlier pairs grow with every batch while a batch is small, so the
+    history is filtered by a semi-join against the batch's own pairs before
+    anything is shuffled. The batch's pairs are counted first and broadcast
+    only when that count is within ``broadcast_limit``; beyond it the
+    semi-join shuffles both sides by the pair.
+    """
+    probe = lines.select(*PAIR).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).distinct()
+    if probe.count() <= broadcast_limit:
+        probe = F.broadcast(probe)
+    return (
+        taken_pairs.select(*PAIR).join(probe, PAIR, "left_semi").distinct().withColumn("_taken", F.lit(True))
+    )
+
+
 def arrival_key(prefix: str = "") -> list:
     """Sort key of a line's arrival, the tie-breakers included (nulls first)."""
     return [F.col(prefix + c) for c in ("arrived_at", "order_id", "product_id", "unit_price", "quantity", "discount")]
@@ -79,8 +103,8 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     """
     judged = judge_lines(lines, orders, products)
     if taken_pairs is not None:
-        taken = taken_pairs.select("order_id", "product_id").distinct().withColumn("_taken", F.lit(True))
-        judged = judged.join(taken, ["order_id", "product_id"], "left").select(
+        taken = pairs_taken_before(taken_pairs, lines)
+        judged = judged.join(taken, PAIR, "left").select(
             *lines.columns,
             F.when(F.col("rule").isNull() & F.col("_taken"), F.lit("duplicate_key")).otherwise(F.col("rule"))
             .alias("rule"),

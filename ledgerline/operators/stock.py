@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.admission import first_valid_lines
+from ledgerline.operators.admission import first_valid_lines, pairs_taken_before
 
 DECISION_SCHEMA = (
     "order_id long, product_id long, arrived_at timestamp_ntz, quantity smallint, accepted boolean, stock_after long"
@@ -202,8 +202,7 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
         .join(stock.select("product_id", F.col("units_in_stock").cast("long").alias("_stock")), "product_id", "left")
     )
     if taken_pairs is not None:
-        joined = joined.join(taken_pairs.select("order_id", "product_id").distinct().withColumn("_taken", F.lit(True)),
-                             ["order_id", "product_id"], "left")
+        joined = joined.join(pairs_taken_before(taken_pairs, lines), ["order_id", "product_id"], "left")
     else:
         joined = joined.withColumn("_taken", F.lit(None).cast("boolean"))
     eligible = (

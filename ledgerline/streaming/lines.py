@@ -4,7 +4,7 @@ Every job survives a restart from its checkpoint without losing or repeating
 a line:
 
 * Aggregations keep their running sums in Spark's checkpointed state store
-  and emit the groups each micro-batch touched (update mode). No watermark is
+  (RocksDB unless the session names another) and emit the groups each micro-batch touched (update mode). No watermark is
   set, because a line counts however late it arrives; the state therefore
   holds one entry per group.
 * Appends go to file sinks, whose commit log makes them exactly-once.
@@ -29,6 +29,24 @@ from ledgerline.schema import LEDGER
 LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in LEDGER["order_lines"].columns)
 BATCH = "batch_id"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    Without a watermark the state holds one entry per order, customer, product
+    name or distinct line for good; RocksDB keeps it on the executors' disks and
+    checkpoints only the changes of each batch, where the default store would
+    hold all of it in executor memory and snapshot it whole.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CONF, None) is None:
+            spark.conf.set(CHANGELOG_CONF, "true")
+
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Order lines read as a stream from Parquet files arriving in ``source_dir``."""
@@ -85,6 +103,7 @@ def latest_by_key(spark: SparkSession, path: str, key: list[str], value_cols: li
 
 def start_order_totals(lines: DataFrame, checkpoint: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running exact sum per order; each batch's touched orders are appended to an upsert log."""
+    use_disk_state(lines.sparkSession)
     sums = lines.groupBy("order_id").agg(F.sum(amount_rate()).alias("amount"))
     writer = sums.writeStream.outputMode("update").foreachBatch(_upsert_by_batch(out_dir))
     return _start(writer, checkpoint, available_now)
@@ -101,6 +120,7 @@ def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame, checkpoint: str, out_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Running exact spend per customer; each line joins the stored order to find its customer."""
+    use_disk_state(lines.sparkSession)
     owners = orders.select("order_id", "customer_id").join(customers.select("customer_id"), "customer_id")
     spend = (
         lines.select("order_id", amount_rate().alias("amount"))
@@ -125,6 +145,7 @@ def customer_spend_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_top_products(lines: DataFrame, products: DataFrame, checkpoint: str, out_dir: str, n: int = 10,
                        available_now: bool = True) -> StreamingQuery:
     """Units per product name (complete mode); after every batch the current top ``n`` is published."""
+    use_disk_state(lines.sparkSession)
     units = (
         lines.select("product_id", "quantity")
         .join(products.select("product_id", "product_name"), "product_id")
@@ -173,6 +194,7 @@ def start_order_details(lines: DataFrame, orders: DataFrame, customers: DataFram
 
 def start_dedup(lines: DataFrame, checkpoint: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct line (all six columns, nulls equal) once, however long after its first copy."""
+    use_disk_state(lines.sparkSession)
     distinct = lines.dropDuplicates(LEDGER["order_lines"].column_names)
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out_dir)
     return _start(writer, checkpoint, available_now)
