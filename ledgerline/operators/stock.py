@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.admission import first_valid_lines, pairs_taken_before
+from ledgerline.session import materialize
 
 DECISION_SCHEMA = (
     "order_id long, product_id long, arrived_at timestamp_ntz, quantity smallint, accepted boolean, stock_after long"
@@ -74,6 +75,8 @@ FOLD_SCHEMA = (
 
 # Products with more lines than this are folded over their bounded relevant prefix only.
 HOT_PRODUCT_LINES = 2_000_000
+# Lines per task when the remaining stock after each line of the hot products is summed up.
+HOT_ROWS_PER_TASK = 4_000_000
 
 
 def fold_sorted_partition(batches):
@@ -149,28 +152,72 @@ def _mark_relevant(stocked: DataFrame) -> DataFrame:
         & (F.col("quantity") <= F.col("_stock")))
 
 
-def _stock_after(decided: DataFrame) -> DataFrame:
-    """Remaining stock after each line: opening stock minus accepted quantities up to it.
+def _running_use(batches):
+    """Running accepted units per product along a range-partitioned, arrival-sorted partition.
 
-    Windows run per (product, hour), with the hour's starting usage taken
-    from a running total over per-hour sums, so no window spans a product's
-    whole history. Among exact copies the accepted one sorts first.
+    Products are contiguous in the partition; only the product that straddles
+    two Arrow batches carries its running sum into the next batch.
     """
-    hour = F.date_trunc("hour", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz")))
-    used = F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0)).cast("long")
-    decided = decided.withColumn("_hour", hour).withColumn("_used", used)
-    per_hour = decided.groupBy("product_id", "_hour").agg(F.sum("_used").alias("_h"))
-    offsets = per_hour.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_h").over(Window.partitionBy("product_id").orderBy("_hour")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("product_id", "_hour", "_offset")
-    within = F.sum("_used").over(
-        Window.partitionBy("product_id", "_hour")
-        .orderBy(*[F.col(c) for c in ARRIVAL], F.col("accepted").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return decided.join(offsets, ["product_id", "_hour"]).withColumn(
-        "stock_after", F.col("_stock") - F.col("_offset") - within)
+    current, carried = None, 0
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+        pids = pdf["product_id"].to_numpy()
+        used = pdf["_used"].to_numpy(dtype=np.int64)
+        local = np.empty(n, dtype=np.int64)
+        starts = np.flatnonzero(np.r_[True, pids[1:] != pids[:-1]])
+        for s, e in zip(starts, np.r_[starts[1:], n]):
+            if pids[s] != current:
+                current, carried = pids[s], 0
+            local[s:e] = carried + np.cumsum(used[s:e])
+            carried = int(local[e - 1])
+        out = pdf.drop(columns=["_used", "_tb"])
+        out["_local"] = local
+        yield out
+
+
+RUNNING_SCHEMA = (
+    "order_id long, product_id long, arrived_at timestamp_ntz, quantity smallint, accepted boolean, "
+    "_stock long, _pid int, _local long"
+)
+
+
+def _stock_after(decided: DataFrame, rows_per_task: int, n_rows: int) -> DataFrame:
+    """Remaining stock after each line of hot products, as a parallel prefix sum.
+
+    The lines are range-partitioned by (product, arrival) into tasks of about
+    ``rows_per_task`` rows (a tie-breaker lets even identical lines split
+    across tasks), each task keeps running sums along its sorted rows, and the
+    per-(task, product) totals, a table of about one row per task, become
+    offsets. No task holds more than its range, however many lines one
+    product or one hour has. The running sums are written once so that the
+    task boundaries they depend on stay fixed. Among exact copies the
+    accepted one sorts first.
+    """
+    key = [F.col("product_id"), *[F.col(c) for c in ARRIVAL], F.col("accepted").desc(), F.col("_tb")]
+    n_tasks = max(1, -(-n_rows // rows_per_task))
+    running = materialize(
+        decided.select(
+            "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "accepted", "_stock",
+            F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0)).cast("long").alias("_used"),
+            F.monotonically_increasing_id().alias("_tb"),
+        )
+        .repartitionByRange(n_tasks, *key)
+        .sortWithinPartitions(*key)
+        .select("order_id", "product_id", "arrived_at", "quantity", "accepted", "_stock",
+                F.spark_partition_id().alias("_pid"), "_used", "_tb")
+        .mapInPandas(_running_use, RUNNING_SCHEMA),
+        "stock_running_use",
+    )
+    offsets = (
+        running.groupBy("_pid", "product_id").agg(F.max("_local").alias("_total"))
+        .select("_pid", "product_id", F.coalesce(
+            F.sum("_total").over(Window.partitionBy("product_id").orderBy("_pid")
+                                 .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    )
+    return running.join(offsets, ["_pid", "product_id"]).withColumn(
+        "stock_after", F.col("_stock") - F.col("_offset") - F.col("_local"))
 
 
 def _fold(stocked: DataFrame) -> DataFrame:
@@ -185,14 +232,17 @@ def _fold(stocked: DataFrame) -> DataFrame:
 
 
 def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame | None = None,
-                    taken_pairs: DataFrame | None = None, hot_product_lines: int = HOT_PRODUCT_LINES) -> DataFrame:
+                    taken_pairs: DataFrame | None = None, hot_product_lines: int = HOT_PRODUCT_LINES,
+                    hot_rows_per_task: int = HOT_ROWS_PER_TASK) -> DataFrame:
     """One decision per line: ``accepted`` and ``stock_after`` (null for null stock or unknown product).
 
     ``opening`` (product_id, units_in_stock) overrides the catalogue stock, and
     ``taken_pairs`` (order_id, product_id) lists pairs accepted earlier, so a
     stream can continue the fold batch after batch. Products with more than
     ``hot_product_lines`` lines are folded over their relevant prefix only
-    (see :func:`_mark_relevant`), so no task's fold grows with a hot product.
+    (see :func:`_mark_relevant`), so no task's fold grows with a hot product;
+    their remaining stock after each line is a prefix sum over range-partitioned
+    tasks of about ``hot_rows_per_task`` lines (see :func:`_stock_after`).
     """
     stock = opening if opening is not None else products.select("product_id", "units_in_stock")
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
@@ -237,9 +287,11 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
         .alias("_hour"),
     )
     per_product = stocked.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    hot = per_product.where(F.col("_lines") > F.lit(hot_product_lines)).select("product_id")
+    hot = per_product.where(F.col("_lines") > F.lit(hot_product_lines))
+    hot_lines_total = hot.agg(F.sum("_lines")).first()[0]
+    hot = hot.select("product_id")
     decision_cols = ["order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after"]
-    if hot.isEmpty():
+    if not hot_lines_total:
         folded = _fold(stocked).select(*decision_cols)
     else:
         marked = stocked.join(hot.withColumn("_hot", F.lit(True)), "product_id", "left")
@@ -250,8 +302,8 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
             "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount",
             F.lit(False).alias("accepted"))
         opening_of = hot_lines.select("product_id", "_stock").distinct()
-        folded = cool.unionByName(
-            _stock_after(relevant.unionByName(certain).join(opening_of, "product_id")).select(*decision_cols))
+        decided = relevant.unionByName(certain).join(opening_of, "product_id")
+        folded = cool.unionByName(_stock_after(decided, hot_rows_per_task, hot_lines_total).select(*decision_cols))
     return unknown.unionByName(unlimited).unionByName(folded)
 
 

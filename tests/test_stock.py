@@ -141,3 +141,16 @@ def test_admission_by_arrival_day_matches_sequential_model(spark, scale):
     got = {(r.product_id, r.arrival_day): [r.n_accepted, r.units_accepted, r.n_refused, r.units_refused]
            for r in validation.stock_admission_by_arrival_day(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("rows_per_task", [997, 5000])
+def test_hot_products_spanning_many_tasks_match_sequential_model(spark, rows_per_task):
+    base = data_dir("odd")
+    lines = duckdb.sql(f"SELECT order_id, product_id, unit_price, quantity, discount, arrived_at "
+                       f"FROM '{base}/order_lines.parquet'").fetchall()
+    prods = duckdb.sql(f"SELECT product_id, units_in_stock FROM '{base}/products.parquet'").fetchall()
+    expected, _ = sequential_model(lines, prods)
+    got = stock.stock_admission(spark.read.parquet(f"{base}/order_lines.parquet"),
+                                spark.read.parquet(f"{base}/products.parquet"),
+                                hot_product_lines=0, hot_rows_per_task=rows_per_task).collect()
+    assert rows(got) == rows(expected)
