@@ -52,26 +52,18 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 PAIR = ["order_id", "product_id"]
 
-# A batch with at most this many distinct (order_id, product_id) pairs is broadcast when probing
-# earlier accepted pairs; above it the probe falls back to a shuffled semi-join.
-BROADCAST_PAIRS = 2_000_000
 
-
-def pairs_taken_before(taken_pairs: DataFrame, lines: DataFrame, broadcast_limit: int = BROADCAST_PAIRS) -> DataFrame:
+def pairs_taken_before(taken_pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct earlier accepted (order_id, product_id) pairs that ``lines`` mention, flagged ``_taken``.
 
     The earlier pairs grow with every batch while a batch is small, so the
-    history is filtered by a semi-join against the batch's own pairs before
-    anything is shuffled. The batch's pairs are counted first and broadcast
-    only when that count is within ``broadcast_limit``; beyond it the
-    semi-join shuffles both sides by the pair.
+    history is filtered by a semi-join with the batch's own pairs before
+    anything is shuffled. The planner broadcasts the batch side when its
+    size, known from its files, is under the broadcast threshold (AQE checks
+    again at run time), and falls back to a shuffled semi-join above it.
     """
     probe = lines.select(*PAIR).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).distinct()
-    if probe.count() <= broadcast_limit:
-        probe = F.broadcast(probe)
-    return (
-        taken_pairs.select(*PAIR).join(probe, PAIR, "left_semi").distinct().withColumn("_taken", F.lit(True))
-    )
+    return taken_pairs.select(*PAIR).join(probe, PAIR, "left_semi").distinct().withColumn("_taken", F.lit(True))
 
 
 def arrival_key(prefix: str = "") -> list:

@@ -229,7 +229,10 @@ def start_stock(lines: DataFrame, products: DataFrame, checkpoint: str, decision
         earlier_stock = _before(spark, stock_dir, batch_id)
         opening = catalogue
         if earlier_stock is not None:
-            opening = _current_stock(catalogue, earlier_stock)
+            # Only the products this batch orders need their current stock.
+            ordered = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+            opening = _current_stock(catalogue.join(ordered, "product_id", "left_semi"),
+                                     earlier_stock.join(ordered, "product_id", "left_semi"))
         earlier = _before(spark, decisions_dir, batch_id)
         taken = earlier.where(F.col("accepted")) if earlier is not None else None
         decisions = stock.stock_admission(batch, products, opening=opening, taken_pairs=taken)

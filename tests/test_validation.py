@@ -85,13 +85,10 @@ def test_refresh_equals_full_backfill_for_any_cutoff(spark):
         assert rows(refreshed.select("order_id", "total_price").collect()) == full
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_pairs_taken_before_keeps_only_the_pairs_a_batch_mentions(spark, limit):
+def test_pairs_taken_before_keeps_only_the_pairs_a_batch_mentions(spark):
     history = spark.createDataFrame(
         [(1, 10), (1, 10), (2, 20), (3, 30), (None, 30)], "order_id bigint, product_id bigint")
     batch = spark.createDataFrame(
         [(1, 10), (3, 31), (None, 30), (2, 20), (2, 20)], "order_id bigint, product_id bigint")
-    got = admission.pairs_taken_before(history, batch, broadcast_limit=limit)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastExchange" in plan) == (limit > 0)
+    got = admission.pairs_taken_before(history, batch)
     assert sorted((r.order_id, r.product_id, r._taken) for r in got.collect()) == [(1, 10, True), (2, 20, True)]
