@@ -52,6 +52,30 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 PAIR = ["order_id", "product_id"]
 
+# Rows of a repeated version are generated in pieces of at most this many.
+REPEAT_PIECE = 1_000_000
+
+
+def repeat_rows(df: DataFrame, count: str, piece: int = REPEAT_PIECE) -> DataFrame:
+    """Each row of ``df`` repeated ``count`` times (none when it is zero or less), without ``count``.
+
+    Collapsing exact copies to (version, count) keeps the work per version
+    constant, but one version may stand for a third of all rows. A count up
+    to ``piece`` expands in place; a larger one is cut into pieces of at most
+    ``piece`` rows, which are spread over tasks by hash before they expand,
+    so no row holds, and no task emits, more than one piece.
+    """
+    cols = [c for c in df.columns if c != count]
+    n = F.col(count).cast("long")
+    small = df.where((n > 0) & (n <= piece)).select(
+        *cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_r")).drop("_r")
+    pieces = df.where(n > piece).select(
+        *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / piece).cast("long"))).alias("_p"))
+    size = F.least(F.lit(piece).cast("long"), F.col("_n") - F.col("_p") * piece).cast("int")
+    large = pieces.repartition("_p", *cols).select(
+        *cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_r")).drop("_r")
+    return small.unionByName(large)
+
 
 def pairs_taken_before(taken_pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct earlier accepted (order_id, product_id) pairs that ``lines`` mention, flagged ``_taken``.
@@ -107,12 +131,11 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     versions = valid.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     # Valid rows hold no nulls in the six columns, so a plain equi-join matches versions.
     winners = accepted.select(*LINE_COLUMNS).withColumn("_won", F.lit(1))
-    surplus = (
+    surplus = repeat_rows(
         versions.join(winners, LINE_COLUMNS, "left")
-        .select(*LINE_COLUMNS, (F.col("_n") - F.coalesce(F.col("_won"), F.lit(0))).alias("_k"))
-        .where(F.col("_k") > 0)
-        .select(*LINE_COLUMNS, F.explode(F.array_repeat(F.lit("duplicate_key"), F.col("_k").cast("int"))).alias("rule"))
-    )
+        .select(*LINE_COLUMNS, (F.col("_n") - F.coalesce(F.col("_won"), F.lit(0))).alias("_k")),
+        "_k",
+    ).withColumn("rule", F.lit("duplicate_key"))
     quarantined = judged.where(F.col("rule").isNotNull()).unionByName(surplus)
     return accepted, quarantined
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.admission import first_valid_lines, pairs_taken_before
+from ledgerline.operators.admission import first_valid_lines, pairs_taken_before, repeat_rows
 from ledgerline.session import materialize
 
 DECISION_SCHEMA = (
@@ -273,12 +273,17 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
     versions = unlimited.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).alias("v")
     w = winners.alias("w")
     on = [F.col(f"v.{c}").eqNullSafe(F.col(f"w.{c}")) for c in key]
-    unlimited = versions.join(w, on, "left").select(
-        *[F.col(f"v.{c}").alias(c) for c in key], "_n", "_win").select(
-        "order_id", "product_id", "arrived_at", "quantity",
-        F.explode(F.when(F.col("_win"), F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), F.col("_n").cast("int") - 1)))
-                  .otherwise(F.array_repeat(F.lit(False), F.col("_n").cast("int")))).alias("accepted"),
-        F.lit(None).cast("long").alias("stock_after"))
+    matched = versions.join(w, on, "left").select(
+        "v.order_id", "v.product_id", "v.arrived_at", "v.quantity", "_n",
+        F.coalesce(F.col("_win"), F.lit(False)).alias("_win"))
+    won = matched.where(F.col("_win")).select(
+        "order_id", "product_id", "arrived_at", "quantity", F.lit(True).alias("accepted"))
+    lost = repeat_rows(
+        matched.select("order_id", "product_id", "arrived_at", "quantity", F.lit(False).alias("accepted"),
+                       (F.col("_n") - F.col("_win").cast("long")).alias("_k")),
+        "_k",
+    )
+    unlimited = won.unionByName(lost).withColumn("stock_after", F.lit(None).cast("long"))
 
     stocked = joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
         "order_id", "product_id", "arrived_at", F.col("unit_price").cast("double").alias("unit_price"), "quantity",

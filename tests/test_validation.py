@@ -92,3 +92,16 @@ def test_pairs_taken_before_keeps_only_the_pairs_a_batch_mentions(spark):
         [(1, 10), (3, 31), (None, 30), (2, 20), (2, 20)], "order_id bigint, product_id bigint")
     got = admission.pairs_taken_before(history, batch)
     assert sorted((r.order_id, r.product_id, r._taken) for r in got.collect()) == [(1, 10, True), (2, 20, True)]
+
+
+@pytest.mark.parametrize("piece", [1, 3, 1000])
+def test_repeat_rows_expands_every_count_exactly(spark, piece):
+    df = spark.createDataFrame(
+        [("a", 0), ("b", -2), ("c", 1), ("d", 3), ("e", 4), ("f", 10), (None, 7), ("g", None)],
+        "k string, n long")
+    got = admission.repeat_rows(df, "n", piece=piece)
+    assert got.columns == ["k"]
+    counts = {}
+    for r in got.collect():
+        counts[r.k] = counts.get(r.k, 0) + 1
+    assert counts == {"c": 1, "d": 3, "e": 4, "f": 10, None: 7}
