@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.schema import LEDGER
@@ -57,23 +58,51 @@ def read_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _number_within_split(batches):
+    """Each line's position (from 0) within its (file, split), as the scan partition reads it in order.
+
+    A split is read whole and in order by one task, so positions are counted
+    as rows arrive; only the split that straddles two Arrow batches carries
+    its count into the next batch.
+    """
+    carry_key, carry_n = None, 0
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+        path, block = pdf["path"].to_numpy(), pdf["block"].to_numpy()
+        new = np.r_[True, (path[1:] != path[:-1]) | (block[1:] != block[:-1])]
+        starts = np.flatnonzero(new)
+        idx = np.arange(n) - starts[np.cumsum(new) - 1]
+        if carry_key == (path[0], block[0]):
+            idx[: starts[1] if starts.size > 1 else n] += carry_n
+        carry_key, carry_n = (path[-1], block[-1]), int(idx[-1]) + 1
+        yield pdf.assign(idx=idx)
+
+
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Dropped files under ``root`` (for example ``inbound/YYYYMMDD/<batch>/*.csv``) as landing lines.
 
-    Each file is read whole (``wholetext``) so that its lines can be numbered;
-    drops are files of moderate size, and every file is still its own task.
-    ``file_name`` is the path relative to ``root``; a final line break adds no
-    empty last line.
+    Files are read line by line and split like any text input, so a large
+    drop spreads over many tasks. Lines are cut at ``\\n`` only, so a carriage
+    return stays in its line. Each line's number is its position within its
+    split plus the lines of the file's earlier splits, taken from a table of
+    one count per split. ``file_name`` is the path relative to ``root``; a
+    final line break adds no empty last line.
     """
     base = root.rstrip("/")
-    files = spark.read.option("recursiveFileLookup", "true").text(base, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value")
+    rows = (
+        spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(base)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                F.col("value").alias("line"))
+        .mapInPandas(_number_within_split, "path string, block long, line string, idx long")
     )
+    earlier = F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = rows.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "path", "block", F.coalesce(earlier, F.lit(0)).alias("offset"))
     relative = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")) + "/", "")
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(relative.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    return rows.join(offsets, ["path", "block"]).select(
+        relative.alias("file_name"), (F.col("offset") + F.col("idx") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def _escape(text: str) -> str:
