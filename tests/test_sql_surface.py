@@ -88,6 +88,19 @@ def test_jdbc_keeps_spaces_nulls_and_empty_strings(spark):
     assert rows(back.collect()) == rows(df.collect())
 
 
+def test_jdbc_keeps_an_existing_table_unless_asked_to_replace_it(spark):
+    from ledgerline.sources import jdbc
+    url = "jdbc:derby:memory:ledger_replace_test;create=true"
+    first = spark.createDataFrame([("a",), ("b",)], "customer_id string")
+    second = spark.createDataFrame([("c",)], "customer_id string")
+    jdbc.write_jdbc(first, url, "KEPT", slices=2, driver=publish.DERBY_DRIVER)
+    with pytest.raises(Exception):
+        jdbc.write_jdbc(second, url, "KEPT", slices=2, driver=publish.DERBY_DRIVER)
+    assert rows(jdbc.read_jdbc(spark, url, "KEPT", 2, publish.DERBY_DRIVER).collect()) == [("a",), ("b",)]
+    back = jdbc.roundtrip(spark, second, url, "KEPT", slices=2, driver=publish.DERBY_DRIVER, replace=True)
+    assert rows(back.collect()) == [("c",)]
+
+
 def test_approximations_within_stated_error(spark):
     base = data_dir("sf0.01")
     con = duck(base)
