@@ -119,12 +119,17 @@ def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFrame, checkpoint: str, out_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Running exact spend per customer; each line joins the stored order to find its customer."""
+    """Running exact spend per customer; each line joins the stored order to find its customer.
+
+    The batch meets the stored tables one at a time, orders first, so every
+    join has a side no larger than the batch; the static tables are never
+    joined to each other in a micro-batch.
+    """
     use_disk_state(lines.sparkSession)
-    owners = orders.select("order_id", "customer_id").join(customers.select("customer_id"), "customer_id")
     spend = (
         lines.select("order_id", amount_rate().alias("amount"))
-        .join(owners, "order_id")
+        .join(orders.select("order_id", "customer_id"), "order_id")
+        .join(customers.select("customer_id"), "customer_id")
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("amount"))
     )
@@ -176,13 +181,15 @@ def top_products_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_order_details(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
                         checkpoint: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Each line joined to its stored order, customer and product, appended to the details table."""
-    orders_with_contact = orders.select("order_id", "customer_id", "sold_at").join(
-        customers.select("customer_id", "contact_name"), "customer_id"
-    )
+    """Each line joined to its stored order, customer and product, appended to the details table.
+
+    The batch meets the stored tables one at a time, so no micro-batch joins
+    two stored tables to each other.
+    """
     details = (
         lines.select("order_id", "product_id")
-        .join(orders_with_contact, "order_id")
+        .join(orders.select("order_id", "customer_id", "sold_at"), "order_id")
+        .join(customers.select("customer_id", "contact_name"), "customer_id")
         .join(products.select("product_id", "product_name"), "product_id")
         .select("order_id", "sold_at", "contact_name", "product_name")
     )
