@@ -26,7 +26,7 @@ def _not_null():
     )
 
 
-def _checks():
+def _passes_value_checks():
     return (F.col("unit_price") >= 0) & (F.col("quantity") > 0) & (F.col("discount") >= 0) & (F.col("discount") <= 1)
 
 
@@ -44,7 +44,7 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     )
     rule = (
         F.when(~_not_null(), F.lit("not_null"))
-        .when(~_checks(), F.lit("check"))
+        .when(~_passes_value_checks(), F.lit("check"))
         .when(F.col("_has_order").isNull() | F.col("_has_product").isNull(), F.lit("foreign_key"))
     )
     return joined.select(*lines.columns, rule.alias("rule"))
