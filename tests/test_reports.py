@@ -82,6 +82,8 @@ def test_customer_order_span_matches_sql(spark, scale):
 
 
 def test_customer_order_span_keeps_orderless_customers_and_undated_orders(spark):
+    # Made-up customers and orders for the test: an undated order, an order without a customer,
+    # an order of an unknown customer and a customer without orders.
     customers = spark.createDataFrame(
         [("A", "Alpha", "PT"), ("B", "Beta", None), ("C", "Gamma", "BR")],
         "customer_id string, company_name string, country string",
