@@ -501,3 +501,45 @@ SELECT c.customer_id, c.company_name, c.country,
 FROM customers c LEFT JOIN sales_orders o ON o.customer_id = c.customer_id
 GROUP BY c.customer_id, c.company_name, c.country
 """
+
+
+def seller_yearly_sales(orders: DataFrame, lines: DataFrame, employees: DataFrame) -> DataFrame:
+    """Orders, units and discounted revenue per seller and calendar year of sale, to follow each seller's trend.
+
+    Every order with a seller and a sale time counts, with its lines' units
+    and revenue (zero without lines). Lines are summed per order first, so
+    the line table meets the orders as one row per order; a seller unknown to
+    the staff table keeps null names.
+    """
+    sold = orders.where(F.col("employee_id").isNotNull() & F.col("sold_at").isNotNull()).select(
+        "order_id", "employee_id", F.year("sold_at").alias("year"))
+    per_seller_year = (
+        sold.join(_per_order(lines), "order_id", "left")
+        .groupBy("employee_id", "year")
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    )
+    return per_seller_year.join(employees.select("employee_id", "first_name", "last_name"), "employee_id", "left").select(
+        "employee_id",
+        "first_name",
+        "last_name",
+        F.col("year").cast("int"),
+        F.col("n_orders").cast("bigint"),
+        F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(to_money(F.col("amount"), REVENUE_TYPE), F.lit(0).cast(REVENUE_TYPE)).alias("revenue"),
+    )
+
+
+SELLER_YEARLY_SALES_SQL = """
+WITH per_order AS (
+  SELECT order_id, sum(quantity) AS units, sum(unit_price * quantity * (1 - discount)) AS amount
+  FROM order_lines GROUP BY order_id)
+SELECT o.employee_id, e.first_name, e.last_name, CAST(year(o.sold_at) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(coalesce(sum(p.units), 0) AS BIGINT) AS units,
+       CAST(coalesce(round(sum(p.amount), 2), 0) AS DECIMAL(20,2)) AS revenue
+FROM sales_orders o
+LEFT JOIN per_order p ON p.order_id = o.order_id
+LEFT JOIN employees e ON e.employee_id = o.employee_id
+WHERE o.employee_id IS NOT NULL AND o.sold_at IS NOT NULL
+GROUP BY o.employee_id, e.first_name, e.last_name, year(o.sold_at)
+"""

@@ -148,3 +148,9 @@ def late_lines_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_order_span(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_order_span(_t(spark, base_dir, "customers"), _t(spark, base_dir, "sales_orders"))
+
+
+def seller_yearly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.seller_yearly_sales(
+        _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"), _t(spark, base_dir, "employees")
+    )

@@ -11,7 +11,8 @@ REPORT_JOBS = [
     "order_details", "oversold_products", "revenue_by_category", "seller_revenue_by_country", "monthly_sales",
     "customers_without_orders", "products_never_sold", "discontinued_product_sales", "price_mismatch_lines",
     "country_sales_summary", "line_amounts", "order_totals", "order_totals_flat", "customer_spend",
-    "customer_spend_lookup", "top_customers_by_spend", "orders_without_lines",
+    "customer_spend_lookup", "top_customers_by_spend", "orders_without_lines", "customer_order_span",
+    "seller_yearly_sales", "late_lines_by_month",
 ]
 CHECK_JOBS = ["check_not_null", "check_domains", "check_foreign_keys", "check_rules", "check_composite_key",
               "top_products_clean", "order_totals_clean"]

@@ -100,3 +100,11 @@ def test_customer_order_span_keeps_orderless_customers_and_undated_orders(spark)
         "B": ("None", "None", 1),
         "C": ("None", "None", 0),
     }
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_seller_yearly_sales_matches_sql(spark, scale):
+    base = data_dir(scale)
+    got = reporting.seller_yearly_sales(spark, base).collect()
+    expected = duck(base).execute(reports.SELLER_YEARLY_SALES_SQL).fetchall()
+    assert rows(got) == rows(expected)
