@@ -355,3 +355,54 @@ def admission_by_arrival_day(decisions: DataFrame) -> DataFrame:
         F.count(F.when(refused, F.lit(1))).cast("bigint").alias("n_refused"),
         F.coalesce(F.sum(F.when(asked, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_refused"),
     )
+
+
+def reorder_candidates(products: DataFrame, orders: DataFrame, lines: DataFrame, days: int = 30) -> DataFrame:
+    """Per stocked product: stock against the average daily units sold over the last ``days`` days of sales.
+
+    The window ends at the ledger's latest sale time, a one-row scalar
+    subquery, and covers sales strictly after ``days`` days before it. Lines
+    of orders in the window are summed per product before they meet the
+    catalogue. ``days_of_stock`` (stock divided by the daily average) is null
+    for products without recent sales; the smallest values run out first.
+    """
+    latest = orders.select(F.max("sold_at")).scalar()
+    recent_orders = orders.where(F.col("sold_at") > latest - F.make_dt_interval(F.lit(days))).select("order_id")
+    recent = (
+        lines.select("order_id", "product_id", "quantity")
+        .join(recent_orders, "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("_units"))
+    )
+    units = F.coalesce(F.col("_units"), F.lit(0)).cast("bigint")
+    return (
+        products.where(F.col("units_in_stock").isNotNull())
+        .select("product_id", "product_name", "discontinued", "units_in_stock")
+        .join(recent, "product_id", "left")
+        .select(
+            "product_id",
+            "product_name",
+            "discontinued",
+            F.col("units_in_stock").cast("bigint").alias("units_in_stock"),
+            units.alias("units_recent"),
+            (units.cast("double") / F.lit(float(days))).alias("avg_daily_units"),
+            F.when(units > 0, F.col("units_in_stock").cast("double") * F.lit(float(days)) / units.cast("double"))
+            .alias("days_of_stock"),
+        )
+    )
+
+
+REORDER_CANDIDATES_SQL = """
+WITH recent AS (
+  SELECT l.product_id, sum(l.quantity) AS units
+  FROM order_lines l JOIN sales_orders o ON o.order_id = l.order_id
+  WHERE o.sold_at > (SELECT max(sold_at) FROM sales_orders) - INTERVAL 30 DAY
+  GROUP BY l.product_id)
+SELECT p.product_id, p.product_name, p.discontinued, CAST(p.units_in_stock AS BIGINT) AS units_in_stock,
+       CAST(coalesce(r.units, 0) AS BIGINT) AS units_recent,
+       CAST(coalesce(r.units, 0) AS DOUBLE) / 30.0 AS avg_daily_units,
+       CASE WHEN coalesce(r.units, 0) > 0
+            THEN CAST(p.units_in_stock AS DOUBLE) * 30.0 / CAST(r.units AS DOUBLE) END AS days_of_stock
+FROM products p LEFT JOIN recent r ON r.product_id = p.product_id
+WHERE p.units_in_stock IS NOT NULL
+"""

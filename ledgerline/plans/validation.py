@@ -129,3 +129,11 @@ def stock_admission_by_arrival_day(spark: SparkSession, base_dir: str) -> DataFr
 
     decisions = stock.stock_admission(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"))
     return stock.admission_by_arrival_day(decisions)
+
+
+def reorder_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stocked products with their stock against recent daily sales; smallest days_of_stock run out first."""
+    from ledgerline.operators import stock
+
+    return stock.reorder_candidates(
+        _t(spark, base_dir, "products"), _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"))

@@ -154,3 +154,13 @@ def test_hot_products_spanning_many_tasks_match_sequential_model(spark, rows_per
                                 spark.read.parquet(f"{base}/products.parquet"),
                                 hot_product_lines=0, hot_rows_per_task=rows_per_task).collect()
     assert rows(got) == rows(expected)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_reorder_candidates_matches_sql(spark, scale):
+    from ledgerline.plans import validation
+    from tests.conftest import duck
+    base = data_dir(scale)
+    got = validation.reorder_candidates(spark, base).collect()
+    expected = duck(base).execute(stock.REORDER_CANDIDATES_SQL).fetchall()
+    assert rows(got) == rows(expected)
