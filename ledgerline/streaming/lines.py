@@ -28,6 +28,8 @@ from ledgerline.schema import LEDGER
 
 LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in LEDGER["order_lines"].columns)
 BATCH = "batch_id"
+# The streamed stock writes a compaction of its snapshots every this many batches.
+COMPACT_EVERY = 64
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,6 +74,17 @@ def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
 
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids with a partition under ``path``: a listing of folder names, one per batch."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith(BATCH + "=")]
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger to finish; re-raise its failure."""
     query.awaitTermination()
@@ -227,13 +240,21 @@ def start_ingest(lines: DataFrame, orders: DataFrame, products: DataFrame, check
 # Stock ------------------------------------------------------------------------
 
 def start_stock(lines: DataFrame, products: DataFrame, checkpoint: str, decisions_dir: str, stock_dir: str,
-                available_now: bool = True) -> StreamingQuery:
-    """Admit lines against stock batch after batch; record decisions and the stock of touched products."""
+                available_now: bool = True, compact_dir: str | None = None,
+                compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Admit lines against stock batch after batch; record decisions and the stock of touched products.
+
+    With ``compact_dir``, the newest stock of every product is written there
+    every ``compact_every`` batches, and a batch reads that compaction plus
+    the snapshots written since instead of every earlier snapshot.
+    """
     spark = lines.sparkSession
     catalogue = products.select("product_id", F.col("units_in_stock").cast("long").alias("units_in_stock"))
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         earlier_stock = _before(spark, stock_dir, batch_id)
+        if earlier_stock is not None and compact_dir is not None:
+            earlier_stock = _compacted_history(spark, stock_dir, compact_dir, batch_id, compact_every)
         opening = catalogue
         if earlier_stock is not None:
             # Only the products this batch orders need their current stock.
@@ -253,6 +274,35 @@ def start_stock(lines: DataFrame, products: DataFrame, checkpoint: str, decision
     return _start(writer, checkpoint, available_now)
 
 
+def _history_since(spark: SparkSession, stock_dir: str, compact_dir: str, since: int, batch_id: int) -> DataFrame:
+    """Stock snapshots of batches before ``batch_id``: the compaction made at batch ``since`` (labelled
+    as batch ``since - 1``) and the snapshots of batches ``since`` to ``batch_id - 1``."""
+    snap = ["product_id", "units_in_stock", BATCH]
+    deltas = spark.read.parquet(stock_dir).where((F.col(BATCH) >= since) & (F.col(BATCH) < batch_id)).select(*snap)
+    if since == 0:
+        return deltas
+    base = spark.read.parquet(compact_dir).where(F.col(BATCH) == since).select(
+        "product_id", "units_in_stock", F.lit(since - 1).cast("long").alias(BATCH))
+    return base.unionByName(deltas)
+
+
+def _compacted_history(spark: SparkSession, stock_dir: str, compact_dir: str, batch_id: int, every: int) -> DataFrame:
+    """Stock snapshots of batches before ``batch_id``, read through the newest compaction.
+
+    When the newest compaction at or before ``batch_id`` is ``every`` or more
+    batches old, batch ``batch_id`` first writes a new one: every product's
+    newest stock from batches before it. It uses only earlier batches, so a
+    replayed batch rewrites the same compaction.
+    """
+    since = max((c for c in _batch_ids(spark, compact_dir) if c <= batch_id), default=0)
+    if batch_id - since >= every:
+        newest = _history_since(spark, stock_dir, compact_dir, since, batch_id).groupBy("product_id").agg(
+            F.max_by("units_in_stock", BATCH).alias("units_in_stock"))
+        _write_batch(newest, compact_dir, batch_id)
+        since = batch_id
+    return _history_since(spark, stock_dir, compact_dir, since, batch_id)
+
+
 def _current_stock(catalogue: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Catalogue stock overridden by the newest recorded stock of each product (null included)."""
     newest = snapshots.groupBy("product_id").agg(
