@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import admission, constraints, hierarchy, incremental, reports, totals
 from ledgerline.session import run_dir
