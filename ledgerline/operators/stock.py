@@ -123,9 +123,13 @@ def _mark_relevant(stocked: DataFrame) -> DataFrame:
     most the number of repeated keys among them). Lines after that prefix
     are rejected whatever happens before them. The prefix is found with
     hourly counts and a running total over the (small) per-hour table; the
-    whole hour holding the cut is kept. A product's fold therefore sees about
-    S * ln(S) lines plus one hour, however many lines the product has.
+    hour holding the cut is counted again per second, and the whole second
+    holding the cut is kept. A product's fold therefore sees about S * ln(S)
+    lines plus one second of lines per quantity, however many lines the
+    product has.
     """
+    stocked = stocked.withColumn(
+        "_second", F.date_trunc("second", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz"))))
     cand = stocked.where(F.col("_eligible") & (F.col("quantity") <= F.col("_stock")))
     pair = ["order_id", "product_id"]
     arrival = F.struct(*[F.col(c) for c in ARRIVAL])
@@ -141,15 +145,29 @@ def _mark_relevant(stocked: DataFrame) -> DataFrame:
         Window.partitionBy("product_id", "quantity").orderBy("_hour")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     limit = F.floor(F.col("_s") / F.col("quantity")) + F.coalesce(F.col("_m"), F.lit(0))
-    needed = (
+    hours = (
         hourly.join(repeats, ["product_id", "quantity"], "left")
-        .withColumn("_before", running - F.col("_n"))
-        .where(F.col("_before") < limit)
-        .select("product_id", "quantity", "_hour", F.lit(True).alias("_relevant"))
+        .select("product_id", "quantity", "_hour", "_n", (running - F.col("_n")).alias("_before"), limit.alias("_limit"))
+        .where(F.col("_before") < F.col("_limit"))
+    )
+    hkey = ["product_id", "quantity", "_hour"]
+    whole = hours.where(F.col("_before") + F.col("_n") < F.col("_limit")).select(*hkey, F.lit(True).alias("_whole"))
+    # The hour holding the cut is refined to seconds: only its seconds up to the cut are needed.
+    cut = hours.where(F.col("_before") + F.col("_n") >= F.col("_limit")).select(
+        *hkey, (F.col("_limit") - F.col("_before")).alias("_left"))
+    per_second = (
+        cand.join(cut, hkey).groupBy(*hkey, "_second").agg(F.count(F.lit(1)).alias("_k"), F.first("_left").alias("_left"))
+    )
+    seconds = per_second.withColumn(
+        "_b", F.sum("_k").over(Window.partitionBy(*hkey).orderBy("_second")
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_k")
+    ).where(F.col("_b") < F.col("_left")).select(*hkey, "_second", F.lit(True).alias("_in_cut"))
+    return (
+        stocked.join(whole, hkey, "left").join(seconds, [*hkey, "_second"], "left")
+        .withColumn("_relevant", (F.coalesce(F.col("_whole"), F.lit(False)) | F.coalesce(F.col("_in_cut"), F.lit(False)))
+                    & F.col("_eligible") & (F.col("quantity") <= F.col("_stock")))
+        .drop("_whole", "_in_cut", "_second")
     )
-    return stocked.join(needed, ["product_id", "quantity", "_hour"], "left").withColumn(
-        "_relevant", F.coalesce(F.col("_relevant"), F.lit(False)) & F.col("_eligible")
-        & (F.col("quantity") <= F.col("_stock")))
 
 
 def _running_use(batches):

@@ -164,3 +164,21 @@ def test_reorder_candidates_matches_sql(spark, scale):
     got = validation.reorder_candidates(spark, base).collect()
     expected = duck(base).execute(stock.REORDER_CANDIDATES_SQL).fetchall()
     assert rows(got) == rows(expected)
+
+
+def test_the_cut_hour_is_refined_to_seconds(spark):
+    from pyspark.sql import functions as F
+    # A made-up hot product: 20,000 lines 72 seconds apart (50 per hour) against a stock of 5; quantities
+    # cycle 1, 2, 3, so the fold needs the first few lines of each quantity and nothing of later seconds.
+    lines = spark.range(20000).select(
+        (F.col("id") + 1).alias("order_id"), F.lit(7).cast("long").alias("product_id"),
+        F.lit(1).cast("double").alias("unit_price"), (F.col("id") % 3 + 1).cast("smallint").alias("quantity"),
+        F.lit(0).cast("double").alias("discount"),
+        (F.lit("2024-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id") * 72))
+        .alias("arrived_at"))
+    stocked = (lines.withColumn("_stock", F.lit(5).cast("long")).withColumn("_eligible", F.lit(True))
+               .withColumn("_hour", F.date_trunc("hour", "arrived_at")))
+    relevant = sorted(r.order_id for r in stock._mark_relevant(stocked).where("_relevant").collect())
+    # Only five lines of quantity 1 (orders 1, 4, 7, 10, 13), two of quantity 2 (2, 5) and one of
+    # quantity 3 (3) can ever be accepted; all of them arrive within the first hour.
+    assert relevant == [1, 2, 3, 4, 5, 7, 10, 13]
