@@ -543,3 +543,49 @@ LEFT JOIN employees e ON e.employee_id = o.employee_id
 WHERE o.employee_id IS NOT NULL AND o.sold_at IS NOT NULL
 GROUP BY o.employee_id, e.first_name, e.last_name, year(o.sold_at)
 """
+
+
+def category_monthly_revenue(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                             categories: DataFrame) -> DataFrame:
+    """Units and discounted revenue per category and calendar month of sale, to see seasonal demand.
+
+    Lines take their month from their order, then are summed per (product,
+    month) before they meet the catalogue, so the category joins carry one
+    row per product and month. Lines of orders without a sale time or of
+    products without a known category drop out; same-named categories stay
+    apart.
+    """
+    months = orders.where(F.col("sold_at").isNotNull()).select(
+        "order_id", F.trunc(F.to_date("sold_at"), "month").alias("month"))
+    per_product_month = (
+        lines.select("order_id", "product_id", "quantity", amount_rate().alias("amount"))
+        .join(months, "order_id")
+        .groupBy("product_id", "month")
+        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    )
+    return (
+        per_product_month.join(
+            products.select("product_id", "category_id").where(F.col("category_id").isNotNull()), "product_id")
+        .groupBy("category_id", "month")
+        .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+        .join(categories.select("category_id", "category_name"), "category_id")
+        .select(
+            "category_id",
+            "category_name",
+            "month",
+            F.col("units").cast("bigint").alias("units_sold"),
+            to_money(F.col("amount"), REVENUE_TYPE).alias("revenue"),
+        )
+    )
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = """
+SELECT c.category_id, c.category_name, CAST(date_trunc('month', o.sold_at) AS DATE) AS month,
+       CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+       CAST(round(sum(l.unit_price * l.quantity * (1 - l.discount)), 2) AS DECIMAL(20,2)) AS revenue
+FROM order_lines l JOIN sales_orders o ON o.order_id = l.order_id
+JOIN products p ON p.product_id = l.product_id
+JOIN categories c ON c.category_id = p.category_id
+WHERE o.sold_at IS NOT NULL
+GROUP BY c.category_id, c.category_name, date_trunc('month', o.sold_at)
+"""

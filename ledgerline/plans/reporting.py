@@ -154,3 +154,10 @@ def seller_yearly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.seller_yearly_sales(
         _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"), _t(spark, base_dir, "employees")
     )
+
+
+def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_monthly_revenue(
+        _t(spark, base_dir, "order_lines"), _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "products"),
+        _t(spark, base_dir, "categories"),
+    )

@@ -12,7 +12,7 @@ REPORT_JOBS = [
     "customers_without_orders", "products_never_sold", "discontinued_product_sales", "price_mismatch_lines",
     "country_sales_summary", "line_amounts", "order_totals", "order_totals_flat", "customer_spend",
     "customer_spend_lookup", "top_customers_by_spend", "orders_without_lines", "customer_order_span",
-    "seller_yearly_sales", "late_lines_by_month",
+    "seller_yearly_sales", "late_lines_by_month", "category_monthly_revenue",
 ]
 CHECK_JOBS = ["check_not_null", "check_domains", "check_foreign_keys", "check_rules", "check_composite_key",
               "top_products_clean", "order_totals_clean"]

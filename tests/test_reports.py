@@ -108,3 +108,11 @@ def test_seller_yearly_sales_matches_sql(spark, scale):
     got = reporting.seller_yearly_sales(spark, base).collect()
     expected = duck(base).execute(reports.SELLER_YEARLY_SALES_SQL).fetchall()
     assert rows(got) == rows(expected)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_category_monthly_revenue_matches_sql(spark, scale):
+    base = data_dir(scale)
+    got = reporting.category_monthly_revenue(spark, base).collect()
+    expected = duck(base).execute(reports.CATEGORY_MONTHLY_REVENUE_SQL).fetchall()
+    assert rows(got) == rows(expected)
