@@ -85,7 +85,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
         "source int, source_name string, source_size long, target double, blocks long")
     chunks = max(1, int(sum(t[2] for t in totals) ** 0.5))
     known = sized.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source_name")))
-    order = F.xxhash64(F.lit(seed), "doc_id", "row")
+    order = F.xxhash64(F.lit(seed), "doc_id", "size")
     placed = running_total(known.where("size > 0").withColumn("_hash", order).withColumn("_chunk", chunk_of(F.col("_hash"), chunks)),
                            ["source"], "_chunk", ["_hash", "row"], "size", "start")
     # Block b of a source holds its words from ceil(b * source_size / blocks) on.
