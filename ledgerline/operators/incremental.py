@@ -9,17 +9,14 @@ from ledgerline.operators.totals import ORDER_TOTAL_TYPE, backfill_order_totals,
 
 
 def stock_decrement(products: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Stock lowered by the quantities of new lines (null quantity counts 0).
+    """All columns of ``products``, with stock lowered by the quantities of new lines (null quantity counts 0).
 
     New lines are summed per product first; products without new lines keep
     their stock, null stays null, and lines of unknown products are ignored.
     """
     sold = new_lines.groupBy("product_id").agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("_sold"))
-    return products.select("product_id", "units_in_stock").join(sold, "product_id", "left").select(
-        "product_id",
-        (F.col("units_in_stock").cast("bigint") - F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint"))
-        .alias("units_in_stock"),
-    )
+    left = F.col("units_in_stock").cast("bigint") - F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
+    return products.join(sold, "product_id", "left").withColumn("units_in_stock", left).select(*products.columns)
 
 
 def refresh_order_totals(stored: DataFrame, lines: DataFrame, new_lines: DataFrame,

@@ -258,13 +258,13 @@ def monthly_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.join(orders.select("customer_id"), "customer_id", "left_anti").select(
+    return customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti").select(
         "customer_id", "company_name", "country"
     )
 
 
 def products_never_sold(products: DataFrame, lines: DataFrame) -> DataFrame:
-    return products.join(lines.select("product_id"), "product_id", "left_anti").select(
+    return products.join(lines.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", "product_name", "discontinued"
     )
 
@@ -467,6 +467,65 @@ GROUP BY 1
 """
 
 
+def returning_customers_by_month(orders: DataFrame) -> DataFrame:
+    """Per month of sale, customers who ordered for the first time and customers who had ordered before.
+
+    Orders shrink to one row per customer and month before anything is
+    compared, so a customer with many orders weighs no more than others.
+    Orders without a customer or sale time count nowhere.
+    """
+    active = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("sold_at").isNotNull())
+        .select("customer_id", F.trunc("sold_at", "month").alias("month")).distinct()
+        .withColumn("_first", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    return active.groupBy("month").agg(
+        F.count_if(F.col("month") == F.col("_first")).alias("new_customers"),
+        F.count_if(F.col("month") > F.col("_first")).alias("returning_customers"),
+    )
+
+
+def products_bought_together(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each pair of products that share an order, with the orders of both and of each, and their lift.
+
+    Lift is how much more often the two meet than if orders mixed products by chance.
+    """
+    baskets = lines.select("order_id", "product_id").distinct().join(products.select("product_id"), "product_id", "left_semi")
+    n_orders = baskets.select(F.count_distinct("order_id")).scalar()
+    each = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    return (
+        pairs.join(each.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_orders_a")), "product_a")
+        .join(each.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_orders_b")), "product_b")
+        .select("product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b",
+                (F.col("n_orders") * n_orders / (F.col("n_orders_a").cast("double") * F.col("n_orders_b"))).alias("lift"))
+    )
+
+
+def repaired_customer_codes(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``orders`` with codes that miss their customer only by case, accents or outer spaces put right.
+
+    Adds ``original_id`` and ``status``: valid, repaired, ambiguous (several
+    customers are alike), unknown, or missing. Only distinct codes that match no
+    customer exactly are folded and compared.
+    """
+    known = customers.select("customer_id").distinct()
+    alike = known.groupBy(fold_text("customer_id").alias("_folded")).agg(F.count(F.lit(1)).alias("_n"), F.min("customer_id").alias("_code"))
+    strays = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().join(known, "customer_id", "left_anti")
+    verdicts = strays.withColumn("_folded", fold_text("customer_id")).join(alike, "_folded", "left").select(
+        F.col("customer_id").alias("_stray"), F.when(F.col("_n") == 1, F.col("_code")).alias("_code"),
+        F.when(F.col("_n") == 1, "repaired").when(F.col("_n") > 1, "ambiguous").otherwise("unknown").alias("_status"))
+    return (
+        orders.join(verdicts, F.col("customer_id") == F.col("_stray"), "left")
+        .withColumn("original_id", F.col("customer_id"))
+        .withColumn("customer_id", F.coalesce("_code", "customer_id"))
+        .withColumn("status", F.when(F.col("original_id").isNull(), "missing").otherwise(F.coalesce("_status", F.lit("valid"))))
+        .drop("_stray", "_code", "_status")
+    )
+
+
 def customer_order_span(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer's first and latest sale time and number of orders, for churn follow-up.
 
@@ -589,3 +648,19 @@ JOIN categories c ON c.category_id = p.category_id
 WHERE o.sold_at IS NOT NULL
 GROUP BY c.category_id, c.category_name, date_trunc('month', o.sold_at)
 """
+
+RETURNING_CUSTOMERS_BY_MONTH_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sold_at) AS DATE) AS month FROM sales_orders
+           WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS first_month FROM a GROUP BY customer_id)
+SELECT month, count(*) FILTER (month = first_month) AS new_customers, count(*) FILTER (month > first_month) AS returning_customers
+FROM a JOIN f USING (customer_id) GROUP BY month
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IN (SELECT product_id FROM products)),
+e AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT p.a, p.b, p.n, ea.n, eb.n, p.n * (SELECT count(DISTINCT order_id) FROM b) / (CAST(ea.n AS DOUBLE) * eb.n)
+FROM p JOIN e ea ON ea.product_id = p.a JOIN e eb ON eb.product_id = p.b
+"""

@@ -70,13 +70,11 @@ def fold_run(q: np.ndarray, orders: np.ndarray, eligible: np.ndarray, remaining:
 
 FOLD_SCHEMA = (
     "order_id long, product_id long, arrived_at timestamp_ntz, unit_price double, quantity smallint, "
-    "discount double, accepted boolean, stock_after long"
+    "discount double, _stock long, accepted boolean"
 )
 
-# Products with more lines than this are folded over their bounded relevant prefix only.
-HOT_PRODUCT_LINES = 2_000_000
-# Lines per task when the remaining stock after each line of the hot products is summed up.
-HOT_ROWS_PER_TASK = 4_000_000
+# Lines per task when the remaining stock after each line is summed up.
+ROWS_PER_TASK = 4_000_000
 
 
 def fold_sorted_partition(batches):
@@ -97,19 +95,16 @@ def fold_sorted_partition(batches):
         eligible = pdf["_eligible"].to_numpy(dtype=bool) & (q > 0)
         opening = pdf["_stock"].to_numpy(dtype=np.int64)
         accepted = np.zeros(n, dtype=bool)
-        stock_after = np.empty(n, dtype=np.int64)
         starts = np.flatnonzero(np.r_[True, pids[1:] != pids[:-1]])
         ends = np.r_[starts[1:], n]
         for s, e in zip(starts, ends):
             if pids[s] != current:
                 current, remaining, taken = pids[s], int(opening[s]), np.empty(0, dtype=np.int64)
-            before = remaining
             accepted[s:e], remaining, taken = fold_run(q[s:e], orders[s:e], eligible[s:e], remaining, taken)
-            stock_after[s:e] = before - np.cumsum(np.where(accepted[s:e], q[s:e], 0))
         yield pd.DataFrame({
             "order_id": pdf["order_id"], "product_id": pdf["product_id"], "arrived_at": pdf["arrived_at"],
             "unit_price": pdf["unit_price"], "quantity": pdf["quantity"], "discount": pdf["discount"],
-            "accepted": accepted, "stock_after": stock_after,
+            "_stock": pdf["_stock"], "accepted": accepted,
         })
 
 
@@ -119,8 +114,9 @@ def _mark_relevant(stocked: DataFrame) -> DataFrame:
     With opening stock S, lines of quantity q are accepted only while the
     remaining stock is at least q, and each lowers it by q, so the accepted
     ones are a prefix of the product's q-lines of at most floor(S/q) lines,
-    not counting lines skipped because their key was already accepted (at
-    most the number of repeated keys among them). Lines after that prefix
+    not counting lines skipped because their key was already accepted: at
+    most as many as there are q-lines that aren't the first of their key,
+    exact re-deliveries included. Lines after that prefix
     are rejected whatever happens before them. The prefix is found with
     hourly counts and a running total over the (small) per-hour table; the
     hour holding the cut is counted again per second, and the whole second
@@ -133,11 +129,15 @@ def _mark_relevant(stocked: DataFrame) -> DataFrame:
     cand = stocked.where(F.col("_eligible") & (F.col("quantity") <= F.col("_stock")))
     pair = ["order_id", "product_id"]
     arrival = F.struct(*[F.col(c) for c in ARRIVAL])
-    first = cand.groupBy(*pair).agg(F.min(arrival).alias("_first"))
+    # Of a key's lines only the first can't be a repeat.
+    firsts = (
+        cand.groupBy(*pair).agg(F.min(arrival)["quantity"].alias("quantity"))
+        .groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_f"))
+    )
     repeats = (
-        cand.join(first, pair)
-        .where(F.struct(*[F.col(c) for c in ARRIVAL]) != F.col("_first"))
-        .groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_m"))
+        cand.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_m"))
+        .join(firsts, ["product_id", "quantity"], "left")
+        .select("product_id", "quantity", (F.col("_m") - F.coalesce(F.col("_f"), F.lit(0))).alias("_m"))
     )
     hourly = cand.groupBy("product_id", "quantity", "_hour").agg(
         F.count(F.lit(1)).alias("_n"), F.first("_stock").alias("_s"))
@@ -202,7 +202,7 @@ RUNNING_SCHEMA = (
 
 
 def _stock_after(decided: DataFrame, rows_per_task: int, n_rows: int) -> DataFrame:
-    """Remaining stock after each line of hot products, as a parallel prefix sum.
+    """Remaining stock after each line, as a parallel prefix sum.
 
     The lines are range-partitioned by (product, arrival) into tasks of about
     ``rows_per_task`` rows (a tie-breaker lets even identical lines split
@@ -250,17 +250,16 @@ def _fold(stocked: DataFrame) -> DataFrame:
 
 
 def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame | None = None,
-                    taken_pairs: DataFrame | None = None, hot_product_lines: int = HOT_PRODUCT_LINES,
-                    hot_rows_per_task: int = HOT_ROWS_PER_TASK) -> DataFrame:
+                    taken_pairs: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One decision per line: ``accepted`` and ``stock_after`` (null for null stock or unknown product).
 
     ``opening`` (product_id, units_in_stock) overrides the catalogue stock, and
     ``taken_pairs`` (order_id, product_id) lists pairs accepted earlier, so a
-    stream can continue the fold batch after batch. Products with more than
-    ``hot_product_lines`` lines are folded over their relevant prefix only
-    (see :func:`_mark_relevant`), so no task's fold grows with a hot product;
-    their remaining stock after each line is a prefix sum over range-partitioned
-    tasks of about ``hot_rows_per_task`` lines (see :func:`_stock_after`).
+    stream can continue the fold batch after batch. Every product is folded
+    over the lines that could be accepted only (see :func:`_mark_relevant`), so
+    no task's fold grows with a hot product; the remaining stock after each
+    line is a prefix sum over range-partitioned tasks of about
+    ``rows_per_task`` lines (see :func:`_stock_after`).
     """
     stock = opening if opening is not None else products.select("product_id", "units_in_stock")
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
@@ -303,30 +302,18 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
     )
     unlimited = won.unionByName(lost).withColumn("stock_after", F.lit(None).cast("long"))
 
-    stocked = joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
+    stocked = materialize(joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
         "order_id", "product_id", "arrived_at", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
         F.col("discount").cast("double").alias("discount"), "_stock", "_eligible",
         F.date_trunc("hour", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz")))
         .alias("_hour"),
-    )
-    per_product = stocked.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    hot = per_product.where(F.col("_lines") > F.lit(hot_product_lines))
-    hot_lines_total = hot.agg(F.sum("_lines")).first()[0]
-    hot = hot.select("product_id")
-    decision_cols = ["order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after"]
-    if not hot_lines_total:
-        folded = _fold(stocked).select(*decision_cols)
-    else:
-        marked = stocked.join(hot.withColumn("_hot", F.lit(True)), "product_id", "left")
-        cool = _fold(marked.where(F.col("_hot").isNull())).select(*decision_cols)
-        hot_lines = _mark_relevant(marked.where(F.col("_hot")))
-        relevant = _fold(hot_lines.where(F.col("_relevant"))).drop("stock_after")
-        certain = hot_lines.where(~F.col("_relevant")).select(
-            "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount",
-            F.lit(False).alias("accepted"))
-        opening_of = hot_lines.select("product_id", "_stock").distinct()
-        decided = relevant.unionByName(certain).join(opening_of, "product_id")
-        folded = cool.unionByName(_stock_after(decided, hot_rows_per_task, hot_lines_total).select(*decision_cols))
+    ), "stocked_lines")
+    marked = _mark_relevant(stocked)
+    certain = marked.where(~F.col("_relevant")).select(
+        "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "_stock", F.lit(False).alias("accepted"))
+    decided = _fold(marked.where(F.col("_relevant"))).unionByName(certain)
+    folded = _stock_after(decided, rows_per_task, stocked.count()).select(
+        "order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after")
     return unknown.unionByName(unlimited).unionByName(folded)
 
 
@@ -345,14 +332,17 @@ def stockouts(decisions: DataFrame) -> DataFrame:
     how many lines were refused for lack of stock, and the units they asked for.
 
     A refusal for stock is a line of positive quantity that was not accepted while its product had
-    stock recorded; lines refused for other reasons (bad quantity, repeated key) are not counted.
+    stock recorded and its (order, product) pair was not accepted yet; re-deliveries of an accepted
+    line and lines of bad quantity are refused for other reasons and not counted.
     """
-    stocked = decisions.where(F.col("stock_after").isNotNull())
+    accepted_at = F.min(F.when(F.col("accepted"), F.col("arrived_at"))).over(Window.partitionBy("order_id", "product_id"))
+    stocked = decisions.where(F.col("stock_after").isNotNull()).withColumn("_accepted_at", accepted_at)
+    short = (~F.col("accepted") & (F.col("quantity") > 0)
+             & (F.col("_accepted_at").isNull() | (F.col("arrived_at") < F.col("_accepted_at"))))
     return stocked.groupBy("product_id").agg(
         F.min(F.when(F.col("accepted") & (F.col("stock_after") <= 0), F.col("arrived_at"))).alias("sold_out_at"),
-        F.count(F.when(~F.col("accepted") & (F.col("quantity") > 0), F.lit(1))).cast("bigint").alias("n_refused"),
-        F.sum(F.when(~F.col("accepted") & (F.col("quantity") > 0), F.col("quantity"))).cast("bigint")
-        .alias("units_refused"),
+        F.count(F.when(short, F.lit(1))).cast("bigint").alias("n_refused"),
+        F.sum(F.when(short, F.col("quantity"))).cast("bigint").alias("units_refused"),
     )
 
 

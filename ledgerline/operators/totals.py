@@ -96,13 +96,13 @@ def customer_spend_for(spark: SparkSession, ids: Sequence[str | None], orders: D
                        lines: DataFrame) -> DataFrame:
     """Spend for a given list of customer ids in one job; unknown and null ids give 0.00.
 
-    The id filter is applied to the orders before the join, so only those
-    customers' orders meet the line sums.
+    Only those customers' orders are read, and only their orders' lines are summed.
     """
     wanted = spark.createDataFrame([(i,) for i in ids], "customer_id string")
     non_null = [i for i in ids if i is not None]
     their_orders = orders.where(F.col("customer_id").isin(non_null)) if non_null else orders.limit(0)
-    sums = customer_sums(their_orders, lines)
+    their_lines = lines.join(their_orders.select("order_id"), "order_id", "left_semi")
+    sums = customer_sums(their_orders, their_lines)
     return wanted.join(sums, "customer_id", "left").select(
         "customer_id",
         F.coalesce(to_money(F.col("amount"), SPEND_TYPE), F.lit(0).cast(SPEND_TYPE)).alias("total_spend"),
@@ -121,7 +121,7 @@ def top_customers_by_spend(customers: DataFrame, orders: DataFrame, lines: DataF
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return orders.join(lines.select("order_id"), "order_id", "left_anti").select("order_id", "customer_id", "sold_at")
+    return orders.join(lines.select("order_id").distinct(), "order_id", "left_anti").select("order_id", "customer_id", "sold_at")
 
 
 # Oracles in DuckDB SQL over the stored tables, registered as views.

@@ -161,3 +161,19 @@ def category_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "order_lines"), _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "products"),
         _t(spark, base_dir, "categories"),
     )
+
+
+def returning_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.returning_customers_by_month(_t(spark, base_dir, "sales_orders"))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.products_bought_together(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "products"))
+
+
+def customer_code_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the orders with repaired customer codes as a new table; report what became of every code."""
+    repaired = reports.repaired_customer_codes(_t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "customers"))
+    path = f"{run_dir(spark, 'customer_code_repair')}/sales_orders"
+    repaired.write.parquet(path)
+    return spark.read.parquet(path).select("order_id", "original_id", "customer_id", "status")

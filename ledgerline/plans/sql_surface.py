@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import to_money
 from ledgerline.operators import reports, totals
+from ledgerline.schema import LOAD_ORDER
 from ledgerline.session import run_dir
 from ledgerline.sources.ledger import read_table
 
@@ -79,7 +82,7 @@ def register_customer_total(spark: SparkSession, orders: DataFrame, lines: DataF
     spend.createOrReplaceTempView(view)
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION customer_total(id STRING) RETURNS DECIMAL(18,2)
-        RETURN coalesce((SELECT s.total_spend FROM {view} s WHERE s.customer_id = id), CAST(0 AS DECIMAL(18,2)))"""
+        RETURN coalesce((SELECT max(s.total_spend) FROM {view} s WHERE s.customer_id = id), CAST(0 AS DECIMAL(18,2)))"""
     )
 
 
@@ -90,6 +93,41 @@ def customer_spend_udf(spark: SparkSession, base_dir: str) -> DataFrame:
                      orders=orders)
 
 
+# Customers with a given contact title who spent a given sum, and their lines on best-selling products.
+BIG_CUSTOMERS_SQL = """
+WITH best AS (
+  SELECT product_id FROM products WHERE product_name IN (SELECT product_name FROM top_products)),
+bought AS (
+  SELECT o.customer_id, count(*) AS n_lines
+  FROM order_lines l JOIN best ON best.product_id = l.product_id JOIN sales_orders o ON o.order_id = l.order_id
+  GROUP BY o.customer_id),
+c AS (
+  SELECT customer_id, company_name, customer_total(customer_id) AS total_spend FROM customers WHERE contact_title = :title)
+SELECT c.customer_id, c.company_name, c.total_spend, coalesce(b.n_lines, 0) AS n_lines
+FROM c LEFT JOIN bought b ON b.customer_id = c.customer_id
+WHERE c.total_spend >= :min_spend
+"""
+
+BIG_CUSTOMERS_PARAMS = {"title": "Owner", "min_spend": Decimal("30000.00")}
+
+
+def run_sql(spark: SparkSession, base_dir: str, query: str, params: dict | None = None) -> DataFrame:
+    """Run any query text over the ledger: its six tables, the report views and ``customer_total``, all by name.
+
+    ``params`` fill the text's ``:name`` markers as values; they are never read as SQL.
+    """
+    for name in LOAD_ORDER:
+        _t(spark, base_dir, name).createOrReplaceTempView(name)
+    register_report_views(spark, base_dir)
+    register_customer_total(spark, spark.table("sales_orders"), spark.table("order_lines"))
+    return spark.sql(query, args=params or {})
+
+
+def big_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owners who spent at least 30,000, with how many lines they bought of the best-selling products."""
+    return run_sql(spark, base_dir, BIG_CUSTOMERS_SQL, BIG_CUSTOMERS_PARAMS)
+
+
 def add_total_column(spark: SparkSession, table: str) -> None:
     """Add ``total_price DECIMAL(10,2) DEFAULT 0`` to a catalog table; existing and later rows read 0.00."""
     spark.sql(f"ALTER TABLE {table} ADD COLUMN total_price DECIMAL(10,2) DEFAULT 0")

@@ -89,7 +89,7 @@ def stock_decrement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock after the lines that arrived since the cutoff, written as a new products table."""
     _, new = incremental.split_by_arrival(_t(spark, base_dir, "order_lines"), NEW_LINES_FROM)
     result = incremental.stock_decrement(_t(spark, base_dir, "products"), new)
-    return _write(result, f"{run_dir(spark, 'stock_decrement')}/products")
+    return _write(result, f"{run_dir(spark, 'stock_decrement')}/products").select("product_id", "units_in_stock")
 
 
 def order_totals_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "ledgerline") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "ledgerline") -> SparkSession:
     """A session with the settings the ledger jobs are tuned for.
 
     AQE re-plans joins at runtime (size-checked broadcast of small sides,
     skew-join splitting of hot keys, partition coalescing); timestamps are
-    zone-free, so the session zone is pinned to UTC.
+    zone-free, so the session zone is pinned to UTC. Spark's own number of
+    shuffle partitions holds unless one is given; adaptive execution merges
+    small ones but never makes more.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +36,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

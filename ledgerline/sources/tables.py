@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerline.schema import LEDGER, LOAD_ORDER
 
 
-def _ddl_columns(name: str) -> str:
-    spec = LEDGER[name]
-    return ", ".join(f"{c} {t.upper()}" for c, t in spec.columns)
-
-
 REQUIRED_PROPERTY = "ledger.required_columns"
 
 
-def create_ledger_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
-    """Create the six tables empty (Parquet, declared types) unless they exist.
+def create_ledger_tables(spark: SparkSession, database: str, location: str, schemas: dict[str, StructType]) -> DataFrame:
+    """Create the six tables empty (Parquet, with the given ``schemas``) unless they exist.
 
     Parquet tables neither keep nor enforce NOT NULL, so the required columns
     are recorded as a table property, which the loaders enforce before any
@@ -28,8 +24,9 @@ def create_ledger_tables(spark: SparkSession, database: str, location: str) -> D
     described = []
     for name in LOAD_ORDER:
         required = ",".join(LEDGER[name].required)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas[name])
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({_ddl_columns(name)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
             f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}')"
         )
         props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{name}").collect()}

@@ -50,9 +50,12 @@ def use_disk_state(spark: SparkSession) -> None:
             spark.conf.set(CHANGELOG_CONF, "true")
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Order lines read as a stream from Parquet files arriving in ``source_dir``."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Order lines read as a stream from Parquet files arriving in ``source_dir``; None takes all new files at once."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -138,13 +138,73 @@ def test_orders_merge_never_overwrites(spark):
 
 def test_create_tables_is_harmless_to_existing_tables(spark):
     from ledgerline.session import run_dir
+    from ledgerline.schema import LOAD_ORDER
     from ledgerline.sources.tables import create_ledger_tables
 
     root = run_dir(spark, "create")
-    first = create_ledger_tables(spark, "ledger_test_db", f"{root}/wh").collect()
+    schemas = {n: spark.read.parquet(f"{data_dir('odd')}/{n}.parquet").schema for n in LOAD_ORDER}
+    first = create_ledger_tables(spark, "ledger_test_db", f"{root}/wh", schemas).collect()
+    assert [(r.table_name, r.column_name, r.data_type) for r in first] == [
+        (n, f.name, f.dataType.simpleString()) for n in LOAD_ORDER for f in schemas[n]]
     spark.sql("INSERT INTO ledger_test_db.categories VALUES (1, 'Drinks', NULL)")
-    again = create_ledger_tables(spark, "ledger_test_db", f"{root}/wh").collect()
+    again = create_ledger_tables(spark, "ledger_test_db", f"{root}/wh", schemas).collect()
     assert rows(first) == rows(again)
     assert spark.table("ledger_test_db.categories").count() == 1
     nullable = {(r.table_name, r.column_name): r.nullable for r in first}
     assert nullable[("order_lines", "discount")] is False and nullable[("order_lines", "arrived_at")] is True
+
+
+def _landing(spark, files):
+    """Landing lines of made-up files: a header, then the given lines."""
+    return spark.createDataFrame(
+        [(f, i, line) for f, lines in files.items() for i, line in enumerate(["a,b,c,d,e,f", *lines], 1)],
+        "file_name string, line_no bigint, line string")
+
+
+def test_load_atomic_names_the_first_failing_line_of_a_file_refused_for_an_earlier_files_key(spark):
+    from ledgerline.sources import loading
+    from ledgerline.sources.ledger import read_ledger
+
+    good, other = "900001,Tea,1,2.5,3,0", "900002,Jam,1,2.5,3,0"
+    landing = _landing(spark, {
+        "inbound/1/a/products.csv": [good], "inbound/1/b/products.csv": [other, "900001,Salt,1,1,1,0"],
+        "inbound/1/c/products.csv": ["900003,Rice,987654321,1,1,0"], "inbound/1/d/products.csv": [other]})
+    loaded, rejected = loading.load_atomic(spark, landing, read_ledger(spark, data_dir("odd")))
+    assert {(r.file_name[-14], r.product_id) for r in loaded.collect()} == {("a", 900001), ("d", 900002)}
+    assert {(r.file_name[-14], r.first_line) for r in rejected.collect()} == {("b", 3), ("c", 2)}
+
+
+def test_quarantined_lines_keep_their_text(spark):
+    from ledgerline.sources import loading
+    from ledgerline.sources.ledger import read_ledger
+
+    line = '1,"2,0",x,1,0'
+    landing = _landing(spark, {"inbound/1/a/order_lines.csv": [line]})
+    judged = loading.load_quarantine(landing, read_ledger(spark, data_dir("odd"))).collect()
+    assert [(r.status, r.line_text) for r in judged] == [("quarantined", line)]
+
+
+def test_a_load_stopped_while_it_first_writes_its_journal_can_start_again(spark):
+    import os
+
+    from ledgerline.session import run_dir
+    from ledgerline.sources import loading
+    from ledgerline.sources.ledger import read_ledger
+    from ledgerline.sources.store import LedgerStore
+
+    root = run_dir(spark, "resume_test").removeprefix("file:")
+    os.makedirs(f"{root}/journal/_temporary/0")  # what such a stop leaves
+    base = data_dir("odd")
+    landing = _landing(spark, {"inbound/1/a/products.csv": ["900001,Tea,1,2.5,3,0"]})
+    journal = loading.load_resume(spark, landing, read_ledger(spark, base), LedgerStore(spark, base, f"{root}/tables"), f"{root}/journal")
+    assert ("inbound/1/a/products.csv", "loaded") in {(r.file_name, r.status) for r in journal.collect()}
+
+
+def test_strict_casts_refuse_a_final_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.casts import strict_cast
+
+    texts = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    for kind in ("int", "decimal(10,2)"):
+        assert [r[0] is not None for r in texts.select(strict_cast(F.col("t"), kind)).collect()] == [True, False, False]

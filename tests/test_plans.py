@@ -45,3 +45,19 @@ def test_sql_filter_reaches_the_scan(spark):
     from ledgerline.plans import sql_surface
     plan = _plan(sql_surface.sql_parameterized(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(sold_at), EqualTo(customer_id,AA0QMPI)" in plan
+
+
+def test_large_tables_need_no_nested_loop(spark):
+    """With broadcasts off, as for sides above the threshold, every join stays an equi-join."""
+    from ledgerline.plans import sql_surface
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs = [getattr(reporting, n) for n in REPORT_JOBS] + [getattr(validation, n) for n in CHECK_JOBS] + [sql_surface.customer_spend_udf]
+        for job in jobs:
+            plan = _plan(job(spark, data_dir("sf0.001")))
+            assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
+        for job in (reporting.products_never_sold, reporting.customers_without_orders, reporting.orders_without_lines):
+            assert "HashAggregate" in _plan(job(spark, data_dir("sf0.001"))), job.__name__
+        assert "LeftSemi" in _plan(reporting.customer_spend_lookup(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -116,3 +116,43 @@ def test_category_monthly_revenue_matches_sql(spark, scale):
     got = reporting.category_monthly_revenue(spark, base).collect()
     expected = duck(base).execute(reports.CATEGORY_MONTHLY_REVENUE_SQL).fetchall()
     assert rows(got) == rows(expected)
+
+
+def test_returning_customers_by_hand(spark):
+    import datetime as dt
+
+    from ledgerline.operators import reports
+
+    jan, feb, apr = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 28, 23), dt.datetime(2024, 4, 1)
+    orders = spark.createDataFrame(
+        [("A", jan), ("A", jan), ("A", feb), ("a", feb), ("B", apr), ("A", apr), (None, jan), ("C", None), ("C", apr)],
+        "customer_id string, sold_at timestamp_ntz")
+    got = sorted(tuple(r) for r in reports.returning_customers_by_month(orders).collect())
+    assert got == [(dt.date(2024, 1, 1), 1, 0), (dt.date(2024, 2, 1), 1, 1), (dt.date(2024, 4, 1), 2, 1)]
+
+
+def test_products_bought_together_by_hand_and_by_sql(spark):
+    from ledgerline.operators import reports
+    from ledgerline.plans import reporting
+    from tests.conftest import data_dir, duck
+
+    lines = spark.createDataFrame([(1, 10), (1, 11), (1, 11), (2, 10), (2, 11), (3, 10), (4, 12), (4, 99)], "order_id long, product_id long")
+    products = spark.createDataFrame([(10,), (11,), (12,)], "product_id long")
+    # Four orders; 10 is in three, 11 in two, both in two: 2 * 4 / (3 * 2).
+    assert [tuple(r) for r in reports.products_bought_together(lines, products).collect()] == [(10, 11, 2, 3, 2, 8 / 6)]
+    got = {tuple(r)[:5]: r.lift for r in reporting.products_bought_together(spark, data_dir("odd")).collect()}
+    expected = {r[:5]: r[5] for r in duck(data_dir("odd")).execute(reports.PRODUCTS_BOUGHT_TOGETHER_SQL).fetchall()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 * expected[k] for k in got)
+
+
+def test_customer_codes_are_repaired_only_where_one_customer_is_alike(spark):
+    from ledgerline.operators import reports
+
+    customers = spark.createDataFrame([("ABC",), ("DEF",), ("def",), ("ÉTÉ",)], "customer_id string")
+    orders = spark.createDataFrame(list(enumerate(["ABC", "abc ", "Def", "def", "ete", "XYZ", None])), "order_id long, customer_id string")
+    repaired = reports.repaired_customer_codes(orders, customers)
+    got = [(r.original_id, r.customer_id, r.status) for r in repaired.orderBy("order_id").collect()]
+    assert got == [("ABC", "ABC", "valid"), ("abc ", "ABC", "repaired"), ("Def", "Def", "ambiguous"), ("def", "def", "valid"),
+                   ("ete", "ÉTÉ", "repaired"), ("XYZ", "XYZ", "unknown"), (None, None, "missing")]
+    again = reports.repaired_customer_codes(repaired.select("order_id", "customer_id"), customers)
+    assert again.where("status = 'repaired'").count() == 0

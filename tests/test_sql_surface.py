@@ -123,3 +123,19 @@ def test_approximations_within_stated_error(spark):
         below = sum(1 for v in totals_exact if v < r.total_price) / n
         at_or_below = sum(1 for v in totals_exact if v <= r.total_price) / n
         assert below - 0.01 <= r.p <= at_or_below + 0.01
+
+
+def test_any_query_sees_tables_views_and_function_with_bound_values(spark):
+    base = data_dir("odd")
+    text = """SELECT (SELECT count(*) FROM order_details) AS details, (SELECT count(*) FROM order_lines) AS lines,
+                     count(*) AS n, count_if(customer_total(customer_id) >= 0) AS totals FROM customers WHERE company_name <> :name"""
+    row = sql_surface.run_sql(spark, base, text, {"name": "x' OR '1'='1"}).first()
+    assert row.n == row.totals > 0 and row.lines > 0
+    got = {r.customer_id: (r.total_spend, r.n_lines) for r in sql_surface.big_customers(spark, data_dir("sf0.001")).collect()}
+    con = duckdb.connect()
+    expected = con.execute(f"""
+        WITH s AS (SELECT o.customer_id, CAST(round(sum(l.unit_price * l.quantity * (1 - l.discount)), 2) AS DECIMAL(18,2)) AS spend
+                   FROM '{data_dir("sf0.001")}/sales_orders.parquet' o JOIN '{data_dir("sf0.001")}/order_lines.parquet' l USING (order_id) GROUP BY 1)
+        SELECT customer_id, spend FROM '{data_dir("sf0.001")}/customers.parquet' JOIN s USING (customer_id)
+        WHERE contact_title = 'Owner' AND spend >= 30000""").fetchall()
+    assert {k: v[0] for k, v in got.items()} == dict(expected)

@@ -43,8 +43,8 @@ def test_fixture_stock_ten_requests_six_seven_three(spark):
     assert got == [(100, True, 4), (101, False, 4), (102, True, 1)]
 
 
-@pytest.mark.parametrize("scale,hot", [("odd", 0), ("sf0.001", 10**9), ("sf0.01", 0), ("sf0.01", 10**9)])
-def test_matches_sequential_model(spark, scale, hot):
+@pytest.mark.parametrize("scale,rows_per_task", [("odd", 1000), ("sf0.001", 10**9), ("sf0.01", 10**9)])
+def test_matches_sequential_model(spark, scale, rows_per_task):
     base = data_dir(scale)
     lines = duckdb.sql(f"SELECT order_id, product_id, unit_price, quantity, discount, arrived_at "
                        f"FROM '{base}/order_lines.parquet'").fetchall()
@@ -52,7 +52,7 @@ def test_matches_sequential_model(spark, scale, hot):
     expected, remaining = sequential_model(lines, prods)
     l_df = spark.read.parquet(f"{base}/order_lines.parquet")
     p_df = spark.read.parquet(f"{base}/products.parquet")
-    decisions = stock.stock_admission(l_df, p_df, hot_product_lines=hot)
+    decisions = stock.stock_admission(l_df, p_df, rows_per_task=rows_per_task)
     assert rows(decisions.collect()) == rows(expected)
     closing = {r.product_id: r.units_in_stock for r in stock.closing_stock(p_df, decisions).collect()}
     assert closing == remaining
@@ -67,7 +67,7 @@ def test_products_straddling_arrow_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = stock.stock_admission(spark.read.parquet(f"{base}/order_lines.parquet"),
-                                    spark.read.parquet(f"{base}/products.parquet"), hot_product_lines=100).collect()
+                                    spark.read.parquet(f"{base}/products.parquet")).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert rows(got) == rows(expected)
@@ -89,8 +89,8 @@ def test_fold_sees_a_bounded_prefix_of_a_hot_product(spark):
                .withColumn("_hour", F.date_trunc("hour", "arrived_at")))
     relevant = stock._mark_relevant(stocked).where("_relevant").count()
     assert relevant <= 3 * 50 + 5  # at most the hours holding the first few lines of each quantity
-    for threshold in (0, stock.HOT_PRODUCT_LINES):
-        decided = stock.stock_admission(lines, products, hot_product_lines=threshold)
+    for rows_per_task in (3000, stock.ROWS_PER_TASK):
+        decided = stock.stock_admission(lines, products, rows_per_task=rows_per_task)
         got = sorted((r.order_id, r.accepted, r.stock_after) for r in decided.where("order_id <= 8").collect())
         assert got == [(1, True, 4), (2, True, 2), (3, False, 2), (4, True, 1), (5, False, 1), (6, False, 1),
                        (7, True, 0), (8, False, 0)]
@@ -105,14 +105,16 @@ def test_stockouts_match_sequential_model(spark):
                        f"FROM '{base}/order_lines.parquet'").fetchall()
     prods = duckdb.sql(f"SELECT product_id, units_in_stock FROM '{base}/products.parquet'").fetchall()
     decisions, _ = sequential_model(lines, prods)
-    expected = {}
+    expected, accepted = {}, set()
     for o, p, at, q, ok, after in decisions:
+        if ok:
+            accepted.add((o, p))
         if after is None:
             continue
         e = expected.setdefault(p, [None, 0, None])
         if ok and after <= 0 and (e[0] is None or at < e[0]):
             e[0] = at
-        if not ok and q is not None and q > 0:
+        if (o, p) not in accepted and q is not None and q > 0:
             e[1] += 1
             e[2] = (e[2] or 0) + q
     from ledgerline.plans import validation
@@ -152,7 +154,7 @@ def test_hot_products_spanning_many_tasks_match_sequential_model(spark, rows_per
     expected, _ = sequential_model(lines, prods)
     got = stock.stock_admission(spark.read.parquet(f"{base}/order_lines.parquet"),
                                 spark.read.parquet(f"{base}/products.parquet"),
-                                hot_product_lines=0, hot_rows_per_task=rows_per_task).collect()
+                                rows_per_task=rows_per_task).collect()
     assert rows(got) == rows(expected)
 
 
@@ -182,3 +184,17 @@ def test_the_cut_hour_is_refined_to_seconds(spark):
     # Only five lines of quantity 1 (orders 1, 4, 7, 10, 13), two of quantity 2 (2, 5) and one of
     # quantity 3 (3) can ever be accepted; all of them arrive within the first hour.
     assert relevant == [1, 2, 3, 4, 5, 7, 10, 13]
+
+
+def test_exact_redeliveries_take_no_line_out_of_the_fold(spark):
+    # Made-up orders 1 to 6 ask for one unit each, an hour apart; order 1 is delivered three times.
+    import datetime as dt
+    rows_in = [(o, 7, 1.0, 1, 0.0, dt.datetime(2024, 1, 1, o)) for o in (1, 1, 1, 2, 3, 4, 5, 6)]
+    lines = spark.createDataFrame(rows_in, "order_id long, product_id long, unit_price double, quantity smallint, "
+                                           "discount double, arrived_at timestamp_ntz")
+    products = spark.createDataFrame([(7, 5)], "product_id bigint, units_in_stock smallint")
+    decided = stock.stock_admission(lines, products)
+    assert sorted(r.order_id for r in decided.where("accepted").collect()) == [1, 2, 3, 4, 5]
+    assert stock.closing_stock(products, decided).first().units_in_stock == 0
+    # Only order 6 was refused for lack of stock: the copies of order 1 repeat an accepted line.
+    assert [tuple(r)[2:] for r in stock.stockouts(decided).collect()] == [(1, 1)]
