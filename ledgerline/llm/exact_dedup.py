@@ -29,8 +29,9 @@ def frequent_digests(digests: DataFrame, support: float = SUPPORT) -> DataFrame:
     ``freqItems`` is a Misra-Gries summary: it misses no such digest but also
     returns rarer ones, so the candidates (2 / ``support`` at most) are counted exactly.
     """
-    named = digests.select(F.hex("digest").alias("name"))  # the summary compares byte arrays by identity, strings by value
-    candidates = named.stat.freqItems(["name"], support).select(F.explode("name_freqItems").alias("name")).select(F.unhex("name").alias("digest"))
+    # The summary compares byte arrays by identity but strings by value.
+    found = digests.select(F.hex("digest").alias("name")).stat.freqItems(["name"], support)
+    candidates = found.select(F.explode("name_freqItems").alias("name")).select(F.unhex("name").alias("digest"))
     least = support * digests.count()
     return (
         digests.join(F.broadcast(candidates), "digest")
@@ -53,7 +54,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     frequent = materialize(frequent_digests(digests, support), "frequent")
     heavy = digests.join(F.broadcast(frequent), "digest")
     # Of a frequent text's rows only those with the surviving id can stay, and one row number settles ties.
-    survivors = heavy.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("row").alias("kept_row"))
+    survivors = heavy.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    survivors = survivors.groupBy("digest").agg(F.min("row").alias("kept_row"))
     heavy = heavy.join(F.broadcast(survivors), "digest").withColumn("kept", F.col("row") == F.col("kept_row"))
     same = Window.partitionBy("digest")
     rest = (

@@ -24,10 +24,11 @@ LEAST_BLOCKS = 256
 GOLDEN = (5 ** 0.5 - 1) / 2
 
 
-def targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> list[float]:
-    """Words to take of each source: ``share`` of all words by weight (the weights repeat), at most ``most`` times its size.
+def targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
+            most: float = MOST_REPEATS) -> list[float]:
+    """Words to take of each source: ``share`` of all words by weight, at most ``most`` times its size.
 
-    What a source can't give is shared again among the others until none is above its limit.
+    The weights repeat. What a source can't give is shared again among the others until none is above its limit.
     """
     weight = [weights[i % len(weights)] for i in range(len(sizes))]
     found, free, left = [0.0] * len(sizes), set(range(len(sizes))), share * sum(sizes)
@@ -55,15 +56,17 @@ def schedule(spark, blocks: list[int], slots: list[float]) -> DataFrame:
     ends = F.array(*[F.lit(x) for x in cumulative[:-1]]) if len(cumulative) > 1 else F.array().cast("array<double>")
     point = (F.col("slot") + 1) * F.lit(GOLDEN) % 1
     chunk = max(1, int(total ** 0.5))
-    dealt = spark.range(total).select(F.col("id").alias("slot")).withColumn("source", F.size(F.filter(ends, lambda e: e <= point)))
+    dealt = spark.range(total).withColumnRenamed("id", "slot").withColumn(
+        "source", F.size(F.filter(ends, lambda e: e <= point)))
     ranked = running_total(dealt.withColumn("_chunk", F.floor(F.col("slot") / chunk)).withColumn("_one", F.lit(1)),
                            ["source"], "_chunk", ["slot"], "_one", "rank")
     n = F.element_at(F.array(*[F.lit(b) for b in blocks] or [F.lit(1)]), F.col("source") + 1)
-    return ranked.select("slot", "source", (F.col("rank") % n).alias("block"), F.floor(F.col("rank") / n).alias("pass")).where(F.col("pass") < MOST_REPEATS)
+    taken = ranked.select("slot", "source", (F.col("rank") % n).alias("block"), F.floor(F.col("rank") / n).alias("pass"))
+    return taken.where(F.col("pass") < MOST_REPEATS)
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, block_words: int = BLOCK_WORDS, seed: int = 11,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, block_words: int = BLOCK_WORDS,
+        seed: int = 11, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How much the mix takes of every row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (in words).
 
     Sources are in the order of their code points, a null source last, and a
@@ -72,7 +75,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     """
     spark = docs.sparkSession
     sized = materialize(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("name"),
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+        F.col(source_col).cast("string").alias("name"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")), "sizes")
     totals = sorted(((r["name"] is None, r["name"] or "", r["n"], r["size"]) for r in sized.groupBy("name").agg(
         F.count("*").alias("n"), F.sum("size").alias("size")).collect()))
@@ -86,26 +90,29 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     chunks = max(1, int(sum(t[2] for t in totals) ** 0.5))
     known = sized.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source_name")))
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
-    placed = running_total(known.where("size > 0").withColumn("_hash", order).withColumn("_chunk", chunk_of(F.col("_hash"), chunks)),
-                           ["source"], "_chunk", ["_hash", "row"], "size", "start")
+    stream = known.where("size > 0").withColumn("_hash", order)
+    placed = running_total(stream.withColumn("_chunk", chunk_of(F.col("_hash"), chunks)), ["source"], "_chunk", ["_hash", "row"], "size", "start")
     # Block b of a source holds its words from ceil(b * source_size / blocks) on.
     first = F.expr("start * blocks div source_size")
     last = F.expr("(start + size - 1) * blocks div source_size")
     edge = lambda b: F.expr(f"({b} * source_size + blocks - 1) div blocks")
-    parts = placed.withColumn("block", F.explode(F.sequence(first, last))).select(
-        "row", "source", "block", (F.least(F.col("start") + F.col("size"), edge("(block + 1)")) - F.greatest("start", edge("block"))).alias("words"))
+    words = F.least(F.col("start") + F.col("size"), edge("(block + 1)")) - F.greatest("start", edge("block"))
+    parts = placed.withColumn("block", F.explode(F.sequence(first, last))).select("row", "source", "block", words.alias("words"))
     uses = schedule(spark, blocks, slots).groupBy("source", "block").agg(F.count("*").alias("uses"))
     taken = parts.join(uses, ["source", "block"]).groupBy("row").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
-    return known.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return known.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, whole: a document cut by a source's last block counts if half of it is taken.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them.
 
-    Rows that share an id, or lack one, are taken as often as the most taken of them.
+    Documents stay whole: one that a source's last block cuts counts if half of it is taken. Rows that share an id, or lack one, are taken as often as the most taken of them.
     """
     name = fresh_name(docs)
-    copies = mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0").groupBy("doc_id").agg(
+    taken = mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0")
+    copies = taken.groupBy("doc_id").agg(
         F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(f"{name}n")).withColumnRenamed("doc_id", name)
     return (docs.join(copies.where(F.col(f"{name}n") > 0), docs[id_col].eqNullSafe(F.col(name)))
             .withColumn(name, F.explode(F.sequence(F.lit(1), F.col(f"{name}n")))).drop(name, f"{name}n"))

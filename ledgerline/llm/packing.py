@@ -69,7 +69,8 @@ def encode(text: str, tokenizer_dir: str) -> bytes:
     return words.ids(first) + b"".join(map(words.__getitem__, rest))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
     """Tokenise whole texts, end each with id 2 and cut those above ``capacity`` into pieces.
 
     All pieces but a document's first have ``capacity`` ids. Returns ``doc_id``,
@@ -187,7 +188,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     )
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, id_col: str = "doc_id",
+         text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens, and say where each piece lies.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, mixing, packing, pseudonyms, quality_rules, secrets, sharding, simhash_dedup, suffix_tree_lm, toxicity
+from ledgerline.llm import (
+    exact_dedup,
+    mixing,
+    packing,
+    pseudonyms,
+    quality_rules,
+    secrets,
+    sharding,
+    simhash_dedup,
+    suffix_tree_lm,
+    toxicity,
+)
 
 #: The key under which pseudonyms are made where the session sets none.
 PSEUDONYM_KEY_CONF = "ledgerline.pseudonym.key"

@@ -22,11 +22,16 @@ PATTERNS = [
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes, narrowest first, with the bits per character from which a window counts as random.
-CLASSES = [(r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Z]+$|^[0-9a-z]+$", 3.5), (r"^[0-9A-Za-z]+$", 3.7), (r"^[0-9A-Za-z+/_=-]+$", 3.8)]
+CLASSES = [
+    (r"^[0-9a-fA-F]+$", 2.9),
+    (r"^[0-9A-Z]+$|^[0-9a-z]+$", 3.5),
+    (r"^[0-9A-Za-z]+$", 3.7),
+    (r"^[0-9A-Za-z+/_=-]+$", 3.8),
+]
 #: Strings that only look random: UUIDs, paths, words joined by dashes or underscores, and marked examples.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}$",
+    r"^/?(?:[A-Za-z]+[0-9]{0,4}[/_-]+)++[A-Za-z]*[0-9]{0,4}$",  # possessive, so that a long string can't exhaust the stack
     r"(?i)example|sample|dummy|placeholder|changeme|xxxx|1234567",
 ]
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string>>"
@@ -37,8 +42,9 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, keep, group: int =
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    pieces = F.zip_with(found, F.zip_with(F.slice(between, F.lit(1), F.size(found)), groups, lambda b, g: F.struct(F.length(b).alias("gap"), g.alias("part"))),
-                        lambda m, p: F.struct(m.alias("match"), p["gap"].alias("gap"), p["part"].alias("part")))
+    gaps = F.transform(F.slice(between, F.lit(1), F.size(found)), F.length)
+    pieces = F.zip_with(F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("match"))), groups,
+                        lambda p, g: F.struct(p["gap"].alias("gap"), p["match"].alias("match"), g.alias("part")))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
@@ -59,19 +65,22 @@ def highest_entropy(word: Column, window: int = WINDOW) -> Column:
     """
     codes = F.transform(F.split(word, ""), lambda c: F.ascii(c))
     term = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(F.lit(0.0))
-    steps = F.transform(codes, lambda c, i: F.struct(c.alias("new"), F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1)).alias("old")))
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), F.lit(1), F.length(word))
+    steps = F.zip_with(codes, leaving, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
     count = lambda counts, code: F.coalesce(F.get(counts, code), F.lit(0))
 
     def step(s: Column, x: Column) -> Column:
         new, old = count(s["counts"], x["new"]), count(s["counts"], x["old"])
-        moved = x["new"] != x["old"]
-        total = s["sum"] + F.when(moved, term(new + 1) - term(new) + F.when(x["old"] >= 0, term(old - 1) - term(old)).otherwise(0.0)).otherwise(0.0)
+        gone = F.when(x["old"] >= 0, term(old - 1) - term(old)).otherwise(0.0)
+        total = s["sum"] + F.when(x["new"] != x["old"], term(new + 1) - term(new) + gone).otherwise(0.0)
         counts = F.transform(s["counts"], lambda c, i: c + (i == x["new"]).cast("int") - (i == x["old"]).cast("int"))
         seen = s["seen"] + 1
-        best = F.when(seen >= window, F.greatest(s["best"], F.log2(F.lit(float(window))) - total / window)).otherwise(s["best"])
+        entropy = F.log2(F.lit(float(window))) - total / window
+        best = F.when(seen >= window, F.greatest(s["best"], entropy)).otherwise(s["best"])
         return F.struct(counts.alias("counts"), total.alias("sum"), seen.alias("seen"), best.alias("best"))
 
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"), F.lit(0.0).alias("best"))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"),
+                     F.lit(0.0).alias("best"))
     return F.aggregate(steps, start, step, lambda s: s["best"])
 
 
@@ -88,7 +97,7 @@ def _joined(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The secrets of every row: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``n_entropy``, ``base_sha256``, ``spans``.
+    """The secrets of every row: ``doc_id``, a count per kind (``n_assign`` ...), ``base_sha256`` and ``spans``.
 
     ``spans`` lists kind:start:stop in code points, stop exclusive, by start and
     then kind. Random-looking strings (kind ``entropy``) are added where no
@@ -96,7 +105,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     without them. Null and empty texts have none. Each row is scanned by itself.
     """
     text = F.col("_text")
-    found = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).withColumns({
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    found = texts.withColumns({
         kind: _spans(text, kind, i, pattern, lambda match, part, least=least: F.length(part) >= least, group)
         for i, (kind, pattern, group, least) in enumerate(PATTERNS)
     } | {"random": _spans(text, "entropy", len(PATTERNS), CANDIDATE, lambda match, part: looks_random(match))})
@@ -105,6 +115,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return (
         found.select("doc_id", *[p[0] for p in PATTERNS], "random", base.alias("base"))
         .withColumn("added", F.filter("random", lambda s: ~covered(s)))
-        .select("doc_id", *[F.size(p[0]).cast("long").alias(f"n_{p[0]}") for p in PATTERNS], F.size("added").cast("long").alias("n_entropy"),
+        .select("doc_id", *[F.size(p[0]).cast("long").alias(f"n_{p[0]}") for p in PATTERNS],
+                F.size("added").cast("long").alias("n_entropy"),
                 F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.concat("base", "added")).alias("spans"))
     )

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import id_type, slices
@@ -107,7 +107,8 @@ class Tree:
             at, known = self.find(level.contexts, context)
             own, stored = self.find(level.continuations, context * len(self.root) + symbols)
             if known.any():
-                found = np.where(known, level.weights[at] * found + np.where(stored, level.shares[own] if len(level.shares) else 0.0, 0.0), found)
+                share = np.where(stored, level.shares[own], 0.0) if len(level.shares) else 0.0
+                found = np.where(known, level.weights[at] * found + share, found)
         return found
 
 
@@ -168,8 +169,8 @@ def _continuations(texts: DataFrame, shared, depth: int, contexts: np.ndarray, l
             yield flush()
 
     shared = texts.sparkSession.sparkContext.broadcast((shared, contexts))
-    found = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    table = found.toArrow()  # at most 1 / NEXT_SHARE rows
+    found = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    table = found.where(F.col("n") >= least).toArrow()  # at most 1 / NEXT_SHARE rows
     keys, n = table["key"].to_numpy(), table["n"].to_numpy()
     order = np.argsort(keys)
     return keys[order], n[order]
@@ -212,13 +213,14 @@ def grow(texts: DataFrame, vocabulary: DataFrame, total: int, distinct: int, dep
         rest = whole - stored
         # Witten-Bell smoothing: a context with many kinds of continuations trusts its suffix more.
         trust = 1.0 + np.bincount(at, minlength=len(contexts))
-        # The divergence from the suffix, each token judged by what the others say: chance differences add up to less than nothing.
+        # The divergence from the suffix, each token judged by what the others say, so that chance gains nothing.
         others = (n - 1 + (trust + rest)[at] * suffix) / (trust + whole - 1)[at]
         gain = np.bincount(at, n * np.log(others / suffix), len(contexts))
         gain += rest * np.log(np.maximum(trust + rest - 1, 1e-9) / np.maximum(trust + whole - 1, 1e-9))
         kept = (gain >= EVIDENCE) & (gain >= DIVERGENCE * whole)
         of = kept[at]
-        tree.levels.append(Level(contexts[kept], ((trust + rest) / (trust + whole))[kept], keys[of], (n / (trust + whole)[at])[of]))
+        weights, shares = (trust + rest) / (trust + whole), n / (trust + whole)[at]
+        tree.levels.append(Level(contexts[kept], weights[kept], keys[of], shares[of]))
         seen = (keys, n)
         # Longer contexts: frequent continuations of kept ones whose own suffix is kept.
         longer = keys[of & (n >= CONTEXT_SHARE * total) & (next_symbol != END)]
@@ -246,7 +248,8 @@ def _suffix_probabilities(tree: Tree, context: np.ndarray, symbol: np.ndarray, l
     return found
 
 
-def score(docs: DataFrame, held_out: F.Column | None = None, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, held_out: Column | None = None, depth: int = DEPTH, id_col: str = "doc_id",
+          text_col: str = "text") -> DataFrame:
     """Score every text by a tree learned from those that aren't held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
@@ -257,7 +260,8 @@ def score(docs: DataFrame, held_out: F.Column | None = None, depth: int = DEPTH,
     """
     if held_out is None:
         held_out = F.crc32(F.col(id_col).cast("string")) % 5 == 1
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     training = texts.where(~F.col("held_out"))
     vocabulary = materialize(word_counts(training), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -276,11 +280,14 @@ def score(docs: DataFrame, held_out: F.Column | None = None, depth: int = DEPTH,
             known = common.copy()
             known[common] = tree.counts[code[common]] > 0
             # A word of the class OTHER has the class's probability here, times its share of the class.
-            own = np.log10(tree.probabilities(symbols, position)) + np.where(symbols == OTHER, logs - np.log10(tree.root[OTHER]), 0.0)
+            own = np.log10(tree.probabilities(symbols, position))
+            own += np.where(symbols == OTHER, logs - np.log10(tree.root[OTHER]), 0.0)
             sums = [np.bincount(row, x, len(length)) for x in (known, logs, own)]
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(row, ~common, len(length)))]).astype(np.int32)), pa.array(code[~common]))
+            ends = np.cumsum(np.bincount(row, ~common, len(length)))
+            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(code[~common]))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["held_out"], pa.array(length), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rare],
+                [part["doc_id"], part["held_out"], pa.array(length), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]),
+                 pa.array(sums[2]), rare],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base", "own", "rare"])
 
     schema = f"doc_id {id_type(docs, id_col)}, held_out boolean, n_tokens long, n_known long, base double, own double, rare array<long>"
@@ -292,5 +299,6 @@ def score(docs: DataFrame, held_out: F.Column | None = None, depth: int = DEPTH,
     )
     rest_or_none = F.coalesce("rest", F.lit(0.0))
     return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + rest_or_none).alias("base_score"), (F.col("own") + rest_or_none).alias("score"))

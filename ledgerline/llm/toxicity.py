@@ -58,15 +58,17 @@ def telling_words(examples: DataFrame) -> list[str]:
     term = lambda seen, of, total: F.when(seen > 0, seen * F.log(seen * n / (of * F.lit(total)))).otherwise(0.0)
     a, b = F.col("a"), F.col("b")
     both, rest = a + b, n - a - b
-    ratio = 2 * (term(a, both, n_toxic) + term(b, both, n - n_toxic) + term(n_toxic - a, rest, n_toxic) + term(n - n_toxic - b, rest, n - n_toxic))
-    odds = F.abs(F.log((a + 0.5) * (n - n_toxic - b + 0.5) / ((b + 0.5) * (n_toxic - a + 0.5))))
-    return sorted(r["word"] for r in found.where((ratio >= EVIDENCE) & (odds >= float(np.log(ODDS)))).select("word").collect())
+    n_clean = n - n_toxic
+    ratio = 2 * (term(a, both, n_toxic) + term(b, both, n_clean) + term(n_toxic - a, rest, n_toxic) + term(n_clean - b, rest, n_clean))
+    odds = F.abs(F.log((a + 0.5) * (n_clean - b + 0.5) / ((b + 0.5) * (n_toxic - a + 0.5))))
+    telling = found.where((ratio >= EVIDENCE) & (odds >= float(np.log(ODDS))))
+    return sorted(r["word"] for r in telling.select("word").collect())
 
 
 def _table(counts: tuple[Counter, Counter]) -> pa.RecordBatch:
     words = list(counts[0].keys() | counts[1].keys())
     return pa.RecordBatch.from_arrays(
-        [pa.array(words, pa.string()), pa.array([counts[1][w] for w in words], pa.int64()), pa.array([counts[0][w] for w in words], pa.int64())],
+        [pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in reversed(counts))],
         ["word", "toxic", "clean"])
 
 
@@ -146,7 +148,8 @@ class ExampleIndex:
         if not terms or self.curve is None:
             return self.silent, []
         places, cosines = self.nearest(terms)
-        return float(np.interp(self.vote(places, cosines), *self.curve)), [(self.ids[p], float(c)) for p, c in zip(places[:3], cosines)]
+        evidence = [(self.ids[p], float(c)) for p, c in zip(places[:3], cosines)]
+        return float(np.interp(self.vote(places, cosines), *self.curve)), evidence
 
 
 def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
@@ -154,8 +157,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: st
 
     Rows without an id or label are passed over; an id with both labels counts as toxic.
     """
-    chosen = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(examples)
+    marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    chosen = (marked.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     sample = materialize(id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id"), "examples")
     words = telling_words(sample)
     place = {w: i for i, w in enumerate(words)}
@@ -164,11 +168,14 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: st
         for part in slices(batches):
             found = [Counter(place[w] for w in words_of(t) if w in place) for t in part["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["toxic"], pa.array([list(c) for c in found], pa.list_(pa.int32())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))],
+                [part["doc_id"], part["toxic"], pa.array([list(c) for c in found], pa.list_(pa.int32())),
+                 pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))],
                 ["doc_id", "toxic", "terms", "times"])
 
-    rows = sample.mapInArrow(run, f"doc_id {id_type(docs, id_col)}, toxic int, terms array<int>, times array<int>").orderBy("doc_id").collect()  # at most ``examples``
-    return ExampleIndex(words, [r["doc_id"] for r in rows], [dict(zip(r["terms"], r["times"])) for r in rows], [r["toxic"] for r in rows])
+    schema = f"doc_id {id_type(docs, id_col)}, toxic int, terms array<int>, times array<int>"
+    rows = sample.mapInArrow(run, schema).orderBy("doc_id").collect()  # as many as ``examples`` at most
+    vectors = [dict(zip(r["terms"], r["times"])) for r in rows]
+    return ExampleIndex(words, [r["doc_id"] for r in rows], vectors, [r["toxic"] for r in rows])
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
