@@ -50,3 +50,11 @@ def test_a_file_split_over_many_tasks_keeps_its_line_numbers(spark):
             spark.conf.unset(k)
     assert splits > 10
     assert got == [(i + 1, text) for i, text in enumerate(body)]
+
+
+def test_an_empty_first_line_is_a_header_without_fields(spark):
+    from ledgerline.sources.landing import csv_scan
+
+    landing = spark.createDataFrame([("a/x.csv", 1, "\r"), ("a/x.csv", 2, "1,2\r"), ("a/x.csv", 3, "\r")],
+                                    "file_name string, line_no bigint, line string")
+    assert [(r.line_no, r.fields, r.n_header, r.well_formed) for r in csv_scan(landing).collect()] == [(2, ["1", "2"], 0, False)]
