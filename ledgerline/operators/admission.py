@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schema import LEDGER
+from ledgerline.session import materialize
 
 LINE_COLUMNS = LEDGER["order_lines"].column_names
 
@@ -116,6 +117,7 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     row are quarantined as ``duplicate_key``, so accepted plus quarantined equal
     the input, multiplicities included. ``taken_pairs`` lists (order_id,
     product_id) pairs accepted before these lines, which are then duplicates.
+    The judged lines are written once, since both results read them.
     """
     judged = judge_lines(lines, orders, products)
     if taken_pairs is not None:
@@ -125,6 +127,7 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
             F.when(F.col("rule").isNull() & F.col("_taken"), F.lit("duplicate_key")).otherwise(F.col("rule"))
             .alias("rule"),
         )
+    judged = materialize(judged, "judged_lines")
     valid = judged.where(F.col("rule").isNull()).select(*LINE_COLUMNS)
     accepted = first_valid_lines(valid)
     # Valid rows as (version, copies); the accepted version gives up one copy.
@@ -142,7 +145,7 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
 def lines_accepted_first(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The lines a constrained ledger holds after inserting every delivered line in arrival order."""
-    return accept_lines(lines, orders, products)[0]
+    return first_valid_lines(judge_lines(lines, orders, products).where(F.col("rule").isNull()))
 
 
 LINES_ACCEPTED_FIRST_SQL = """

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import admission, constraints, hierarchy, incremental, reports, totals
-from ledgerline.session import run_dir
+from ledgerline.operators import admission, constraints, forecast, hierarchy, incremental, repair, reports, totals
+from ledgerline.schema import LOAD_ORDER
+from ledgerline.session import materialize, run_dir
 from ledgerline.sources.ledger import read_ledger, read_table
 
 # Lines arriving at or after this moment are the "new" lines of the incremental jobs.
 NEW_LINES_FROM = "2026-07-01 00:00:00"
+# Demand is forecast for the months from this one on.
+FORECAST_FROM = "2026-08-01 00:00:00"
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -136,3 +139,35 @@ def reorder_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return stock.reorder_candidates(
         _t(spark, base_dir, "products"), _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"))
+
+
+def repaired_ledger(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """Write a ledger that satisfies every constraint; return the list of changes and the folder written to.
+
+    The folder holds the six tables under ``tables`` and the rows that were
+    taken out, with all their columns, under ``quarantine``.
+    """
+    root = run_dir(spark, "ledger_repair")
+    ledger, kept, listed = read_ledger(spark, base_dir), {}, None
+    for name in LOAD_ORDER:
+        if name == "order_lines":
+            accepted, lost = admission.accept_lines(ledger.order_lines, kept["sales_orders"], kept["products"])
+        else:
+            judged = materialize(repair.judge_rows(name, ledger.table(name), kept), "judged_rows")
+            accepted, lost = repair.repaired_rows(name, judged), repair.lost_rows(name, judged)
+        kept[name] = _write(accepted, f"{root}/tables/{name}.parquet")
+        lost = _write(lost, f"{root}/quarantine/{name}.parquet")
+        found = repair.refused_lines(lost) if name == "order_lines" else repair.changes(name, judged)
+        listed = found if listed is None else listed.unionByName(found)
+    return listed, root
+
+
+def ledger_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row taken out of the ledger, and every value cleared, to make it satisfy its constraints."""
+    return repaired_ledger(spark, base_dir)[0]
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units that each product will sell in each of the next three months, for purchasing."""
+    return forecast.demand_forecast(
+        _t(spark, base_dir, "products"), _t(spark, base_dir, "sales_orders"), _t(spark, base_dir, "order_lines"), FORECAST_FROM)
