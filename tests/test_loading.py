@@ -169,7 +169,7 @@ def test_load_atomic_names_the_first_failing_line_of_a_file_refused_for_an_earli
     landing = _landing(spark, {
         "inbound/1/a/products.csv": [good], "inbound/1/b/products.csv": [other, "900001,Salt,1,1,1,0"],
         "inbound/1/c/products.csv": ["900003,Rice,987654321,1,1,0"], "inbound/1/d/products.csv": [other]})
-    loaded, rejected = loading.load_atomic(spark, landing, read_ledger(spark, data_dir("odd")))
+    loaded, rejected = loading.load_atomic(landing, read_ledger(spark, data_dir("odd")))
     assert {(r.file_name[-14], r.product_id) for r in loaded.collect()} == {("a", 900001), ("d", 900002)}
     assert {(r.file_name[-14], r.first_line) for r in rejected.collect()} == {("b", 3), ("c", 2)}
 
