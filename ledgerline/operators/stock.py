@@ -12,11 +12,12 @@ sees as little as possible:
   operations; for null stock only the key rule applies, a grouped minimum.
 * Lines of stocked products are hash-partitioned by product and sorted by
   arrival inside each partition; ``mapInPandas`` streams through the sorted
-  partition, so no product's lines are ever held at once. The fold runs in phases: at remaining stock r, every line with quantity
-  above r is rejected for good (stock never grows), and the longest prefix of
-  the others whose running sum fits r is accepted in one vectorised
-  ``cumsum``. The line that overflows is rejected and the next phase starts
-  after it. Phases are few (r falls at every one), never one per line.
+  partition, so no product's lines are ever held at once. The fold runs in
+  phases: at remaining stock r, every line with quantity above r is rejected
+  for good (stock never grows), and the longest prefix of the others whose
+  running sum fits r is accepted in one vectorised ``cumsum``. The line that
+  overflows is rejected and the next phase starts after it. Phases are few
+  (r falls at every one), never one per line.
 """
 
 from __future__ import annotations
@@ -108,65 +109,62 @@ def fold_sorted_partition(batches):
         })
 
 
-def _mark_relevant(stocked: DataFrame) -> DataFrame:
-    """Flag the lines the fold must see; every other line is certainly rejected and changes nothing.
+def _cutoffs(stocked: DataFrame) -> DataFrame:
+    """Per product and quantity, ``_until``: the last second in which such a line could still be accepted.
 
     With opening stock S, lines of quantity q are accepted only while the
     remaining stock is at least q, and each lowers it by q, so the accepted
     ones are a prefix of the product's q-lines of at most floor(S/q) lines,
     not counting lines skipped because their key was already accepted: at
-    most as many as there are q-lines that aren't the first of their key,
-    exact re-deliveries included. Lines after that prefix
-    are rejected whatever happens before them. The prefix is found with
-    hourly counts and a running total over the (small) per-hour table; the
-    hour holding the cut is counted again per second, and the whole second
-    holding the cut is kept. A product's fold therefore sees about S * ln(S)
-    lines plus one second of lines per quantity, however many lines the
-    product has.
+    most as many as there are q-lines that repeat a key, exact re-deliveries
+    included. The prefix's end is found with hourly counts
+    and a running total over the (small) per-hour table; only the hour that
+    holds it is counted again per second. Where all lines fit there is no row.
     """
-    stocked = stocked.withColumn(
-        "_second", F.date_trunc("second", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz"))))
-    cand = stocked.where(F.col("_eligible") & (F.col("quantity") <= F.col("_stock")))
-    pair = ["order_id", "product_id"]
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL])
-    # Of a key's lines only the first can't be a repeat.
+    group = ["product_id", "quantity"]
+    cand = stocked.where(F.col("_eligible") & (F.col("quantity") <= F.col("_stock"))).withColumn(
+        "_hour", F.date_trunc("hour", "_second"))
+    # A key's first line is no repeat. Where its lines differ in quantity all count as repeats: telling the
+    # first one's quantity would need every line sorted, and the limit may be too high but never too low.
     firsts = (
-        cand.groupBy(*pair).agg(F.min(arrival)["quantity"].alias("quantity"))
-        .groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_f"))
+        cand.groupBy("order_id", "product_id").agg(F.min("quantity").alias("quantity"), F.max("quantity").alias("_most"))
+        .where(F.col("quantity") == F.col("_most")).groupBy(*group).agg(F.count(F.lit(1)).alias("_firsts"))
     )
-    repeats = (
-        cand.groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("_m"))
-        .join(firsts, ["product_id", "quantity"], "left")
-        .select("product_id", "quantity", (F.col("_m") - F.coalesce(F.col("_f"), F.lit(0))).alias("_m"))
+    hourly = cand.groupBy(*group, "_hour").agg(F.count(F.lit(1)).alias("_n"), F.first("_stock").alias("_s"))
+    same = Window.partitionBy(*group)
+    before = F.sum("_n").over(same.orderBy("_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    repeats = F.col("_all") - F.coalesce(F.col("_firsts"), F.lit(0))
+    cut = (
+        hourly.withColumn("_all", F.sum("_n").over(same)).withColumn("_before", before).join(firsts, group, "left")
+        .withColumn("_left", F.floor(F.col("_s") / F.col("quantity")) + repeats - F.col("_before"))
+        .where((F.col("_left") > 0) & (F.col("_left") <= F.col("_n")))
+        .select(*group, "_hour", "_left")
     )
-    hourly = cand.groupBy("product_id", "quantity", "_hour").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("_stock").alias("_s"))
-    running = F.sum("_n").over(
-        Window.partitionBy("product_id", "quantity").orderBy("_hour")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    limit = F.floor(F.col("_s") / F.col("quantity")) + F.coalesce(F.col("_m"), F.lit(0))
-    hours = (
-        hourly.join(repeats, ["product_id", "quantity"], "left")
-        .select("product_id", "quantity", "_hour", "_n", (running - F.col("_n")).alias("_before"), limit.alias("_limit"))
-        .where(F.col("_before") < F.col("_limit"))
-    )
-    hkey = ["product_id", "quantity", "_hour"]
-    whole = hours.where(F.col("_before") + F.col("_n") < F.col("_limit")).select(*hkey, F.lit(True).alias("_whole"))
-    # The hour holding the cut is refined to seconds: only its seconds up to the cut are needed.
-    cut = hours.where(F.col("_before") + F.col("_n") >= F.col("_limit")).select(
-        *hkey, (F.col("_limit") - F.col("_before")).alias("_left"))
-    per_second = (
-        cand.join(cut, hkey).groupBy(*hkey, "_second").agg(F.count(F.lit(1)).alias("_k"), F.first("_left").alias("_left"))
+    per_second = cand.join(cut, [*group, "_hour"]).groupBy(*group, "_second").agg(
+        F.count(F.lit(1)).alias("_k"), F.first("_left").alias("_left"))
+    earlier = F.sum("_k").over(
+        same.orderBy("_second").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_k")
+    return (
+        per_second.withColumn("_earlier", earlier).where(F.col("_earlier") < F.col("_left"))
+        .groupBy(*group).agg(F.max("_second").alias("_until"))
     )
-    seconds = per_second.withColumn(
-        "_b", F.sum("_k").over(Window.partitionBy(*hkey).orderBy("_second")
-                               .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_k")
-    ).where(F.col("_b") < F.col("_left")).select(*hkey, "_second", F.lit(True).alias("_in_cut"))
+
+
+def _mark_relevant(stocked: DataFrame) -> DataFrame:
+    """Flag the lines the fold must see; every other line is certainly rejected and changes nothing.
+
+    A product's fold sees about S * ln(S) lines plus one second of lines per
+    quantity, however many lines the product has (see :func:`_cutoffs`). The
+    cutoffs are written once: marking a line is then a lookup in a small table.
+    """
+    stocked = stocked.withColumn(
+        "_second", F.date_trunc("second", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz"))))
+    cutoffs = materialize(_cutoffs(stocked), "stock_cutoffs")
+    in_time = F.col("_until").isNull() | (F.col("_second") <= F.col("_until"))
     return (
-        stocked.join(whole, hkey, "left").join(seconds, [*hkey, "_second"], "left")
-        .withColumn("_relevant", (F.coalesce(F.col("_whole"), F.lit(False)) | F.coalesce(F.col("_in_cut"), F.lit(False)))
-                    & F.col("_eligible") & (F.col("quantity") <= F.col("_stock")))
-        .drop("_whole", "_in_cut", "_second")
+        stocked.join(cutoffs, ["product_id", "quantity"], "left")
+        .withColumn("_relevant", F.col("_eligible") & (F.col("quantity") <= F.col("_stock")) & in_time)
+        .drop("_until", "_second")
     )
 
 
@@ -204,7 +202,7 @@ RUNNING_SCHEMA = (
 def _stock_after(decided: DataFrame, rows_per_task: int, n_rows: int) -> DataFrame:
     """Remaining stock after each line, as a parallel prefix sum.
 
-    The lines are range-partitioned by (product, arrival) into tasks of about
+    The lines are range-partitioned by (product, arrival) into tasks of at most about
     ``rows_per_task`` rows (a tie-breaker lets even identical lines split
     across tasks), each task keeps running sums along its sorted rows, and the
     per-(task, product) totals, a table of about one row per task, become
@@ -214,7 +212,7 @@ def _stock_after(decided: DataFrame, rows_per_task: int, n_rows: int) -> DataFra
     accepted one sorts first.
     """
     key = [F.col("product_id"), *[F.col(c) for c in ARRIVAL], F.col("accepted").desc(), F.col("_tb")]
-    n_tasks = max(1, -(-n_rows // rows_per_task))
+    n_tasks = max(decided.sparkSession.sparkContext.defaultParallelism, -(-n_rows // rows_per_task))
     running = materialize(
         decided.select(
             "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "accepted", "_stock",
@@ -304,14 +302,12 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
 
     stocked = materialize(joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
         "order_id", "product_id", "arrived_at", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
-        F.col("discount").cast("double").alias("discount"), "_stock", "_eligible",
-        F.date_trunc("hour", F.coalesce(F.col("arrived_at"), F.lit("0001-01-01").cast("timestamp_ntz")))
-        .alias("_hour"),
-    ), "stocked_lines")
+        F.col("discount").cast("double").alias("discount"), "_stock", "_eligible"), "stocked_lines")
     marked = _mark_relevant(stocked)
-    certain = marked.where(~F.col("_relevant")).select(
+    certain = marked.where(~F.coalesce(F.col("_relevant"), F.lit(False))).select(
         "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "_stock", F.lit(False).alias("accepted"))
-    decided = _fold(marked.where(F.col("_relevant"))).unionByName(certain)
+    # Written, since range partitioning reads its input twice.
+    decided = materialize(_fold(marked.where(F.col("_relevant"))), "stock_fold").unionByName(certain)
     folded = _stock_after(decided, rows_per_task, stocked.count()).select(
         "order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after")
     return unknown.unionByName(unlimited).unionByName(folded)

@@ -85,8 +85,7 @@ def test_fold_sees_a_bounded_prefix_of_a_hot_product(spark):
         .alias("arrived_at"))
     products = spark.createDataFrame([(7, 5)], "product_id bigint, units_in_stock smallint")
     stocked = (lines.join(products.select("product_id", F.col("units_in_stock").cast("long").alias("_stock")), "product_id")
-               .withColumn("_eligible", F.lit(True))
-               .withColumn("_hour", F.date_trunc("hour", "arrived_at")))
+               .withColumn("_eligible", F.lit(True)))
     relevant = stock._mark_relevant(stocked).where("_relevant").count()
     assert relevant <= 3 * 50 + 5  # at most the hours holding the first few lines of each quantity
     for rows_per_task in (3000, stock.ROWS_PER_TASK):
@@ -178,8 +177,7 @@ def test_the_cut_hour_is_refined_to_seconds(spark):
         F.lit(0).cast("double").alias("discount"),
         (F.lit("2024-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id") * 72))
         .alias("arrived_at"))
-    stocked = (lines.withColumn("_stock", F.lit(5).cast("long")).withColumn("_eligible", F.lit(True))
-               .withColumn("_hour", F.date_trunc("hour", "arrived_at")))
+    stocked = lines.withColumn("_stock", F.lit(5).cast("long")).withColumn("_eligible", F.lit(True))
     relevant = sorted(r.order_id for r in stock._mark_relevant(stocked).where("_relevant").collect())
     # Only five lines of quantity 1 (orders 1, 4, 7, 10, 13), two of quantity 2 (2, 5) and one of
     # quantity 3 (3) can ever be accepted; all of them arrive within the first hour.
