@@ -22,18 +22,24 @@ from ledgerline.llm.common import id_and_text, id_type, slices
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _EDGE = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
+_SHAPES = {
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "day": r"\d{4}-\d\d-\d\d|\d{1,2}[/.]\d{1,2}[/.]\d{4}",
+    "ssn": r"\d{3}-\d\d-\d{4}",
+    "card": r"\d(?:[ -]?\d){12,18}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}",
+}
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b", re.A),
-    "number": re.compile(
-        _EDGE[0] + r"(?:"
-        r"(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
-        r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-        r"|(?P<day>\d{4}-\d\d-\d\d|\d{1,2}[/.]\d{1,2}[/.]\d{4})"
-        r"|(?P<ssn>\d{3}-\d\d-\d{4})"
-        r"|(?P<card>\d(?:[ -]?\d){12,18})"
-        r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4})"
-        r")" + _EDGE[1], re.A),
+    "number": re.compile(f"{_EDGE[0]}(?:{'|'.join(f'(?P<{k}>{x})' for k, x in _SHAPES.items())}){_EDGE[1]}", re.A),
 }
+#: Each kind's shape with what may stand before it, and what may follow it, inside a longer run. A card's check
+#: digit lets it also stand next to a dash.
+_INNER = {k: (re.compile(f"{_EDGE[0]}(?:{x})", re.A), re.compile(_EDGE[1], re.A)) for k, x in _SHAPES.items()}
+_INNER["card"] = re.compile(rf"(?<![\w.+]){_SHAPES['card']}", re.A), re.compile(r"(?!\w|\.\d)", re.A)
+_SEPARATOR = re.compile(r"[ ./-]+")
+_CARD_GROUPS = re.compile(r"\d{3,}(?:[ -]\d{3,})*", re.A)
 _STARTS = re.compile(r"[\d@]", re.A)
 
 
@@ -178,21 +184,60 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _MAKERS[kind](text, key)
 
 
+def _inside(text: str, first: int, stop: int, limit: int, key: bytes) -> tuple[str, int, int, str] | None:
+    """The first valid value that starts in a run of characters which isn't valid as a whole: kind, start, stop, pseudonym.
+
+    Every kind is tried from every separator on, with the longest end first. Two
+    things that only look like values stay: cards with groups of one or two
+    digits, as columns of small numbers have, and phone numbers cut from a
+    longer number in equal groups, such as a card number with a wrong digit.
+    """
+    for start in (first, *(m.end() for m in _SEPARATOR.finditer(text, first, stop))):
+        for kind, (shape, after) in _INNER.items():
+            longest = shape.match(text, start, limit)
+            if not longest:
+                continue
+            ends = [m.start() for m in _SEPARATOR.finditer(text, start, longest.end())]
+            for end in (longest.end(), *reversed(ends)):
+                if not after.match(text, end) or not shape.fullmatch(text, start, end):
+                    continue
+                value = text[start:end]
+                if kind == "card" and not _CARD_GROUPS.fullmatch(value):
+                    continue
+                if kind == "phone" and len(set(map(len, re.findall(r"\d+", value)))) == 1 and (
+                        start > first or re.match(r"[ -]\d", text[end:end + 2])):
+                    continue
+                new = pseudonym(kind, value, key)
+                if new is not None:
+                    return kind, start, end, new
+    return None
+
+
+def _numbers(text: str, start: int, limit: int, key: bytes) -> Iterator[tuple[str, int, int, str]]:
+    """Kind, start, stop and pseudonym of the valid numbers and dates between two places of ``text``."""
+    while m := PATTERNS["number"].search(text, start, limit):
+        new = pseudonym(m.lastgroup, m[0], key)
+        found = (m.lastgroup, m.start(), m.end(), new) if new is not None else _inside(text, m.start(), m.end(), limit, key)
+        if found:
+            yield found
+        start = found[2] if found else m.end()
+
+
 def replace_personal(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and each one's kind, start and stop in the new text (stop exclusive)."""
     if not _STARTS.search(text):
         return text, []
-    found = [("email", m) for m in PATTERNS["email"].finditer(text)] if "@" in text else []
-    found += [(m.lastgroup, m) for m in PATTERNS["number"].finditer(text)]
+    found, at = [], 0
+    for m in PATTERNS["email"].finditer(text) if "@" in text else ():
+        found += [*_numbers(text, at, m.start(), key), ("email", m.start(), m.end(), pseudonym("email", m[0], key))]
+        at = m.end()
+    found += _numbers(text, at, len(text), key)
     out, spans, at, length = [], [], 0, 0
-    for kind, m in sorted(found, key=lambda f: f[1].start()):
-        new = pseudonym(kind, m[0], key) if m.start() >= at else None
-        if new is None:
-            continue
-        gap = text[at:m.start()]
+    for kind, start, stop, new in found:
+        gap = text[at:start]
         spans.append((kind, length + len(gap), length + len(gap) + len(new)))
         out += [gap, new]
-        at, length = m.end(), length + len(gap) + len(new)
+        at, length = stop, length + len(gap) + len(new)
     return "".join([*out, text[at:]]), spans
 
 
