@@ -1,17 +1,23 @@
 """A probabilistic suffix tree over words: variable-length contexts, smoothed, scored by the longest known suffix.
 
-The tree's symbols are the frequent words, the end of a text, and one class for
-all other words. It grows level by level: a context is kept if its next symbols
-diverge from those of its suffix. Words, contexts and continuations must have a
-share of the corpus to enter, which bounds the tree whatever the corpus size.
-Counts of all other words stay in a distributed table.
+The tree grows with the corpus: every word is a symbol, and contexts and
+continuations enter once they were seen a fixed number of times. It grows level
+by level, and a context is kept if its next words diverge from those of its
+suffix. The tree is a distributed table of nodes whose values add up to a
+token's log probability:
+
+* a word has the log of its smoothed share of the corpus,
+* a kept context has the log of the weight that it leaves to its suffix,
+* a stored continuation has what it adds to the two.
+
+A text's score is therefore the sum over the nodes that its tokens meet. The most
+frequent nodes are broadcast; all others are joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +28,18 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import id_type, slices
 from ledgerline.session import materialize
 
-#: Share of all tokens from which a word's count is broadcast, becomes a symbol of the tree, and from which
-#: a context is examined and a continuation stored. At most 1 / share things can have such a share.
+#: Share of all tokens from which a node is broadcast. It decides how a node is found, not whether.
 COMMON_SHARE = 1e-6
-SYMBOL_SHARE = 1e-4
-CONTEXT_SHARE = 1e-4
-NEXT_SHARE = 2e-6
+#: Times that a context must be seen to be examined, and a continuation to be stored.
+CONTEXT_SEEN = 50
+NEXT_SEEN = 5
 DEPTH = 3
 #: Least divergence from its suffix for a context to be kept, in nats a token and in all.
 DIVERGENCE = 0.005
 EVIDENCE = 10.0
 #: Distinct words that a task counts, or remembers, at once.
 HELD = 400_000
-OTHER, END = 0, 1
+TURN = 17
 
 
 def word_hash(word: bytes) -> int:
@@ -65,187 +70,138 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Level:
-    """Contexts of one length: sorted keys and their weight for the suffix; sorted continuations and their share."""
-
-    contexts: np.ndarray
-    weights: np.ndarray
-    continuations: np.ndarray
-    shares: np.ndarray
-
-
-@dataclass
-class Tree:
-    """``words`` (sorted hashes) with ``counts`` and ``symbols``, the ``root`` distribution, and a ``Level`` per length."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    root: np.ndarray
-    levels: list[Level]
-
-    def find(self, keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each wanted key stands among sorted keys, and whether it does."""
-        if not len(keys):
-            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return at, keys[at] == wanted
-
-    def contexts(self, symbols: np.ndarray, position: np.ndarray, depth: int) -> np.ndarray:
-        """The number of the ``depth`` symbols before each token, the nearest one counting least; -1 near a text's start."""
-        key = np.zeros(len(symbols), np.int64)
-        for back in range(depth, 0, -1):
-            key[back:] = key[back:] * len(self.root) + symbols[:-back]
-        return np.where(position >= depth, key, -1)
-
-    def probabilities(self, symbols: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """Each symbol's probability under the longest kept suffix of what stands before it."""
-        found = self.root[symbols]
-        for depth, level in enumerate(self.levels, 1):
-            context = self.contexts(symbols, position, depth)
-            at, known = self.find(level.contexts, context)
-            own, stored = self.find(level.continuations, context * len(self.root) + symbols)
-            if known.any():
-                share = np.where(stored, level.shares[own], 0.0) if len(level.shares) else 0.0
-                found = np.where(known, level.weights[at] * found + share, found)
-        return found
-
-
-class _Indexer(dict):
-    """Each word's place among the tree's common words, or its hash where it is none; both as one signed number."""
-
-    def __init__(self, tree: Tree):
-        self.places = {int(w): i for i, w in enumerate(tree.words)}
-        self.n = len(tree.words)
+class _Hashes(dict):
+    """Remembered word hashes."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= HELD:
             self.clear()
-        code = word_hash(word)
-        found = self.places.get(code)
-        if found is None:
-            found = code if not 0 <= code < self.n else code - (1 << 62)
+        found = word_hash(word)
         if len(word) < 64:
             self[word] = found
         return found
 
 
-def _read(part: pa.RecordBatch, index: _Indexer, tree: Tree) -> tuple[np.ndarray, ...]:
-    """The texts of a batch as one run of tokens: codes, whether common, symbols, places in their text, lengths."""
+def _read(part: pa.RecordBatch, hashes: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of a batch as one run of tokens: word hashes, places in their text, and the texts' lengths."""
     codes, lengths = [], []
     for text in part["text"].cast(pa.binary()).to_pylist():
         words = text.lower().split()
         words.append(b"")
-        codes.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
+        codes.append(np.fromiter(map(hashes.__getitem__, words), np.int64, len(words)))
         lengths.append(len(words))
-    code, length = np.concatenate(codes), np.array(lengths)
-    common = (code >= 0) & (code < len(tree.words))
-    symbols = np.zeros(len(code), np.int64)
-    symbols[common] = tree.symbols[code[common]]
-    position = np.arange(len(code)) - np.repeat(np.cumsum(length) - length, length)
-    return code, common, symbols, position, length
+    length = np.array(lengths)
+    return np.concatenate(codes), np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length), length
+
+
+def turned(keys: np.ndarray) -> np.ndarray:
+    """Keys with their bits rotated: a continuation's key, turned, is the key of the context that it makes."""
+    bits = keys.view(np.uint64)
+    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64)
+
+
+def _turned(key: Column) -> Column:
+    return F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN))
+
+
+def contexts(words: np.ndarray, depth: int) -> np.ndarray:
+    """The key of the ``depth`` words before each token; a continuation's key is its context's, XOR its word."""
+    key = np.zeros(len(words), np.int64)
+    if depth:
+        key[1:] = turned(contexts(words, depth - 1) ^ words)[:-1]
+    return key
+
+
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """A table of 2 ** 27 bits, with one set for each ``key``: it lets all of them pass, and few others while it is sparse."""
+    bits = keys.select(F.shiftrightunsigned("key", 43).alias("at"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bit")).toArrow()  # at most 2 ** 21 rows
+    table = np.zeros(1 << 21, np.int64)
+    table[found["at"].to_numpy()] = found["bit"].to_numpy()
+    return table
+
+
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (sieve[keys.view(np.uint64) >> np.uint64(43)] >> (keys & 63) & 1).astype(bool)
 
 
-def _continuations(texts: DataFrame, shared, depth: int, contexts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (context and next symbol) and counts of all continuations of ``contexts`` seen at least ``least`` times."""
+def _continuations(texts: DataFrame, depth: int, wanted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``context``, ``word`` and ``n`` of what follows the ``wanted`` contexts, if seen ``NEXT_SEEN`` times.
+
+    A continuation can't be frequent unless it is in the ``shorter`` ones, without its first word.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((_sieve(wanted), _sieve(shorter)))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, wanted = shared.value
-        index, held = _Indexer(tree), []
+        of, suffixes = shared.value
+        hashes, held = _Hashes(), []
 
         def flush() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            context, word = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+            order = np.argsort(context ^ word)
+            context, word = context[order], word[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (context[1:] != context[:-1]) | (word[1:] != word[:-1])
+            first = np.flatnonzero(new)
+            n = np.diff(np.append(first, len(word)))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (context[first], word[first], n)], ["context", "word", "n"])
 
         for part in slices(batches):
-            _, _, symbols, position, _ = _read(part, index, tree)
-            context = tree.contexts(symbols, position, depth)
-            known = tree.find(wanted, context)[1]
-            held.append(context[known] * len(tree.root) + symbols[known])
-            if sum(map(len, held)) > 10 * HELD:
+            words, position, _ = _read(part, hashes)
+            context = contexts(words, depth)
+            known = (position >= depth) & _passes(of, context) & _passes(suffixes, contexts(words, depth - 1) ^ words)
+            held.append((context[known], words[known]))
+            if sum(len(x) for x, _ in held) > 10 * HELD:
                 yield flush()
         if held:
             yield flush()
 
-    shared = texts.sparkSession.sparkContext.broadcast((shared, contexts))
-    found = texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table = found.where(F.col("n") >= least).toArrow()  # at most 1 / NEXT_SHARE rows
-    keys, n = table["key"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def grow(texts: DataFrame, vocabulary: DataFrame, total: int, distinct: int, depth: int = DEPTH) -> Tree:
-    """Fit the tree to ``texts``, whose ``vocabulary`` (``word_counts``) has ``total`` tokens, ``distinct`` of them different."""
-    end = word_hash(b"")
-    table = vocabulary.where((F.col("n") >= COMMON_SHARE * total) | (F.col("word") == end)).toArrow()  # at most 1 / COMMON_SHARE rows
-    words, counts = table["word"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    if end not in words:
-        at = np.searchsorted(words, end)
-        words, counts = np.insert(words, at, end), np.insert(counts, at, 0)
-    symbols = np.zeros(len(words), np.int64)
-    frequent = np.flatnonzero((counts >= SYMBOL_SHARE * total) & (words != end))
-    symbols[frequent] = np.arange(2, 2 + len(frequent))
-    symbols[words == end] = END
-    base = (counts + 0.5) / (total + 0.5 * (distinct + 1))
-    root = np.zeros(2 + len(frequent))
-    root[symbols[symbols > 0]] = base[symbols > 0]
-    root[OTHER] = max(1.0 - root.sum(), 1e-300)
-    tree, size = Tree(words, counts, symbols, root, []), len(root)
-
-    seen = np.zeros(size)
-    seen[symbols[symbols > 0]] = counts[symbols > 0]
-    seen[OTHER] = total - seen.sum()
-    contexts = np.array([s for s in range(size) if s != END and seen[s] >= max(CONTEXT_SHARE * total, 1)], np.int64)
+    found = texts.select("text").mapInArrow(run, "context long, word long, n long")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= NEXT_SEEN)
+
+
+def grow(texts: DataFrame, vocabulary: DataFrame, total: int, distinct: int, depth: int = DEPTH) -> tuple[DataFrame, list[DataFrame]]:
+    """Fit the tree to ``texts``, whose ``vocabulary`` (``word_counts``) has ``total`` tokens, ``distinct`` of them different.
+
+    Returns the words and, for each length of context, its nodes: ``key``, ``n``
+    (times seen) and ``value`` (what they add to a token's log10 probability).
+    """
+    end, key = F.lit(word_hash(b"")), F.col("context").bitwiseXOR(F.col("word"))
+    share = (F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))
+    words = vocabulary.select(F.col("word").alias("key"), "n", F.log10(share).alias("value"))
+    shorter = vocabulary.where(F.col("n") >= NEXT_SEEN).select(F.col("word").alias("key"), share.alias("p"))
+    wanted = vocabulary.where((F.col("n") >= CONTEXT_SEEN) & (F.col("word") != end)).select(
+        _turned(F.col("word")).alias("key"), F.lit(0).cast("long").alias("suffix"), F.col("n").alias("whole"))
+    levels = []
     for length in range(1, depth + 1):
-        if not len(contexts):
+        if wanted.isEmpty():
             break
-        keys, n = _continuations(texts, tree, length, contexts, max(NEXT_SHARE * total, 1))
-        kept_of, next_symbol = keys // size, keys % size
-        at = np.searchsorted(contexts, kept_of)
-        stored = np.bincount(at, n, len(contexts))
+        found = _continuations(texts, length, wanted, shorter).join(wanted.withColumnRenamed("key", "context"), "context")
+        found = found.withColumn("key", F.col("suffix").bitwiseXOR(F.col("word"))).join(shorter, "key").drop("key")
+        found = materialize(found, "continuations")
         # A context's rare continuations aren't stored; what they add up to is given to its suffix.
-        whole = np.maximum(stored, _sizes(tree, contexts, length, seen))
-        suffix = _suffix_probabilities(tree, kept_of, next_symbol, length)
-        rest = whole - stored
         # Witten-Bell smoothing: a context with many kinds of continuations trusts its suffix more.
-        trust = 1.0 + np.bincount(at, minlength=len(contexts))
+        sums = found.groupBy("context").agg((F.count("*") + 1).alias("trust"), F.sum("n").alias("stored"))
+        judged = found.join(sums, "context").withColumn("rest", F.col("whole") - F.col("stored"))
         # The divergence from the suffix, each token judged by what the others say, so that chance gains nothing.
-        others = (n - 1 + (trust + rest)[at] * suffix) / (trust + whole - 1)[at]
-        gain = np.bincount(at, n * np.log(others / suffix), len(contexts))
-        gain += rest * np.log(np.maximum(trust + rest - 1, 1e-9) / np.maximum(trust + whole - 1, 1e-9))
-        kept = (gain >= EVIDENCE) & (gain >= DIVERGENCE * whole)
-        of = kept[at]
-        weights, shares = (trust + rest) / (trust + whole), n / (trust + whole)[at]
-        tree.levels.append(Level(contexts[kept], weights[kept], keys[of], shares[of]))
-        seen = (keys, n)
+        gain = F.expr("sum(n * ln((n - 1 + (trust + rest) * p) / (trust + whole - 1) / p)) + first(rest * "
+                      "ln(greatest(trust + rest - 1, 1e-9) / greatest(trust + whole - 1, 1e-9)))")
+        kept = judged.groupBy("context").agg(
+            gain.alias("gain"), F.first("whole").alias("whole"), F.first(F.expr("(trust + rest) / (trust + whole)")).alias("weight"),
+            F.first(F.expr("trust + whole")).alias("of")).where((F.col("gain") >= EVIDENCE) & (F.col("gain") >= DIVERGENCE * F.col("whole")))
+        kept = materialize(kept, "contexts")
+        stored = materialize(found.drop("whole").join(kept.select("context", "weight", "of"), "context").select(
+            key.alias("key"), "word", "suffix", "n", F.expr("weight * p + n / of").alias("p"),
+            F.expr("log10(1 + n / of / (weight * p))").alias("value")), "continuations")
+        levels.append(kept.select(F.col("context").alias("key"), F.col("whole").alias("n"), F.log10("weight").alias("value"))
+                      .unionByName(stored.select("key", "n", "value")))
         # Longer contexts: frequent continuations of kept ones whose own suffix is kept.
-        longer = keys[of & (n >= CONTEXT_SHARE * total) & (next_symbol != END)]
-        contexts = longer[tree.find(tree.levels[-1].contexts, longer % size ** length)[1]]
-    return tree
-
-
-def _sizes(tree: Tree, contexts: np.ndarray, length: int, seen) -> np.ndarray:
-    """How often each context of ``length`` symbols occurs."""
-    if length == 1:
-        return seen[contexts]
-    at, found = tree.find(seen[0], contexts)
-    return np.where(found, seen[1][at], 0)
-
-
-def _suffix_probabilities(tree: Tree, context: np.ndarray, symbol: np.ndarray, length: int) -> np.ndarray:
-    """Each symbol's probability after the context without its first symbol."""
-    size, found = len(tree.root), tree.root[symbol]
-    for depth, level in enumerate(tree.levels[:length - 1], 1):
-        suffix = context % size ** depth
-        at, known = tree.find(level.contexts, suffix)
-        own, stored = tree.find(level.continuations, suffix * size + symbol)
-        if known.any():
-            found = np.where(known, level.weights[at] * found + np.where(stored, level.shares[own], 0.0), found)
-    return found
+        longer = stored.where((F.col("n") >= CONTEXT_SEEN) & (F.col("word") != end)).select(
+            _turned(F.col("key")).alias("key"), _turned(F.col("suffix").bitwiseXOR(F.col("word"))).alias("suffix"), F.col("n").alias("whole"))
+        wanted = longer.join(kept.select(F.col("context").alias("suffix")), "suffix", "left_semi").select("key", "suffix", "whole")
+        shorter = stored.select("key", "p")
+    return words, levels
 
 
 def score(docs: DataFrame, held_out: Column | None = None, depth: int = DEPTH, id_col: str = "doc_id",
@@ -265,40 +221,55 @@ def score(docs: DataFrame, held_out: Column | None = None, depth: int = DEPTH, i
     training = texts.where(~F.col("held_out"))
     vocabulary = materialize(word_counts(training), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    divisor = total + 0.5 * (distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(grow(training, vocabulary, total, distinct, depth))
+    unseen = float(np.log10(0.5 / (total + 0.5 * (distinct + 1))))
+    words, levels = grow(training, vocabulary, total, distinct, depth)
+    nodes = words.withColumn("known", F.lit(1))
+    for level in levels:
+        nodes = nodes.unionByName(level.withColumn("known", F.lit(0)))
+    common = nodes.where(F.col("n") >= max(COMMON_SHARE * total, 1)).orderBy("key").toArrow()  # at most 1 / COMMON_SHARE of a kind
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (common["key"].to_numpy(), common["value"].to_numpy(), [_sieve(level) for level in levels]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        index = _Indexer(tree)
-        base_log = np.log10((tree.counts + 0.5) / divisor)
+        keys, values, sieves = shared.value
+        hashes = _Hashes()
+
+        def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Whether each wanted node was broadcast, and its value or 0."""
+            if not len(keys):
+                return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found = keys[at] == wanted
+            return found, np.where(found, values[at], 0.0)
+
         for part in slices(batches):
-            code, common, symbols, position, length = _read(part, index, tree)
+            words, position, length = _read(part, hashes)
             row = np.repeat(np.arange(len(length)), length)
-            logs = np.zeros(len(code))
-            logs[common] = base_log[code[common]]
-            known = common.copy()
-            known[common] = tree.counts[code[common]] > 0
-            # A word of the class OTHER has the class's probability here, times its share of the class.
-            own = np.log10(tree.probabilities(symbols, position))
-            own += np.where(symbols == OTHER, logs - np.log10(tree.root[OTHER]), 0.0)
-            sums = [np.bincount(row, x, len(length)) for x in (known, logs, own)]
-            ends = np.cumsum(np.bincount(row, ~common, len(length)))
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(code[~common]))
+            known, base = find(words)
+            own, rare = np.bincount(row, base, len(length)), [(row[~known], words[~known])]
+            for depth, sieve in enumerate(sieves, 1):
+                context = contexts(words, depth)
+                for node in (context, context ^ words):
+                    at = np.flatnonzero((position >= depth) & _passes(sieve, node))
+                    found, value = find(node[at])
+                    own += np.bincount(row[at], value, len(length))
+                    rare.append((row[at[~found]], node[at[~found]]))
+            rows, left = (np.concatenate(x) for x in zip(*rare))
+            ends = np.cumsum(np.bincount(rows, minlength=len(length)))
+            left = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(left[np.argsort(rows, kind="stable")]))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["held_out"], pa.array(length), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]),
-                 pa.array(sums[2]), rare],
+                [part["doc_id"], part["held_out"], pa.array(length), pa.array(np.bincount(row, known, len(length)).astype(np.int64)),
+                 pa.array(np.bincount(row, base, len(length))), pa.array(own), left],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base", "own", "rare"])
 
     schema = f"doc_id {id_type(docs, id_col)}, held_out boolean, n_tokens long, n_known long, base double, own double, rare array<long>"
     scored = materialize(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    # The words that are too rare to broadcast get their counts from the vocabulary.
-    rest = (
-        scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
-        .groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / divisor)).alias("rest"), F.count("n").alias("more"))
-    )
-    rest_or_none = F.coalesce("rest", F.lit(0.0))
+    # Nodes that are too rare to broadcast are joined.
+    rest = scored.select("row", F.explode("rare").alias("key")).join(nodes, "key").groupBy("row").agg(
+        F.sum("known").alias("more"), F.sum(F.col("value") * F.col("known")).alias("more_base"), F.sum("value").alias("more_own"))
+    or_none = lambda name: F.coalesce(name, F.lit(0))
+    n_known = F.col("n_known") + or_none("more")
+    missing = (F.col("n_tokens") - n_known) * unseen
     return scored.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + rest_or_none).alias("base_score"), (F.col("own") + rest_or_none).alias("score"))
+        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + or_none("more_base") + missing).alias("base_score"), (F.col("own") + or_none("more_own") + missing).alias("score"))

@@ -27,18 +27,41 @@ def test_base_scores_match_plain_counts_and_contexts_help_on_held_out_texts(spar
     assert sum(found[i].score for i in held_out) > 0.8 * sum(found[i].base_score for i in held_out)
 
 
-def test_next_symbol_probabilities_add_up_to_one(spark):
-    docs = rows_to_docs(spark, [(i, prose(i, 80), "a") for i in range(60)]).select("text")
+def test_next_word_probabilities_add_up_to_one(spark):
+    docs = rows_to_docs(spark, [(i, prose(i, 80) + " red and one blue and two" * 5, "a") for i in range(60)]).select("text")
     vocabulary = suffix_tree_lm.word_counts(docs).cache()
-    counts = [r.n for r in vocabulary.collect()]
-    tree = suffix_tree_lm.grow(docs, vocabulary, sum(counts), len(counts))
-    size = len(tree.root)
-    assert tree.root.sum() == pytest.approx(1)
-    for before in [[2, 3, 4], [5, 5, 5], [3, 2, 7], [size - 1, 4, 2]]:
-        each = [tree.probabilities(np.array([*before, s]), np.arange(4))[-1] for s in range(size)]
+    counts = {r.word: r.n for r in vocabulary.collect()}
+    total, distinct = sum(counts.values()), len(counts)
+    words, levels = suffix_tree_lm.grow(docs, vocabulary, total, distinct)
+    base, nodes = {r.key: r.value for r in words.collect()}, [{r.key: r.value for r in level.collect()} for level in levels]
+    assert nodes[0] and nodes[1]
+    unseen = math.log10(0.5 / (total + 0.5 * (distinct + 1)))
+    for before in ["karan red and", "two blue and", "blue and", "loran karan", "one blue red"]:
+        each = []
+        for word in [*base, 12345]:
+            run = np.array([*(suffix_tree_lm.word_hash(w.encode()) for w in before.split()), word])
+            value = base.get(word, unseen)
+            for depth, level in enumerate(nodes[:len(run) - 1], 1):
+                context = suffix_tree_lm.contexts(run, depth)[-1]
+                value += level.get(int(context), 0.0) + level.get(int(context ^ word), 0.0)
+            each.append(10 ** value)
         assert sum(each) == pytest.approx(1)
 
 
+def test_rare_phrases_are_learned_whatever_the_size_of_the_corpus(spark, monkeypatch):
+    # "left" and "right" are a share of 1 in 4,000 each; most other words occur once.
+    texts = [" ".join(f"w{i}x{j}" for j in range(4000)) + " left right" for i in range(100)]
+    docs = rows_to_docs(spark, [(i, t, "a") for i, t in enumerate([*texts, "left right", "right left"])])
+    scores = []
+    for share in (1e-6, 1e-2):  # nodes that are broadcast, and nodes that are joined
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_SHARE", share)
+        found = {r.doc_id: r for r in suffix_tree_lm.score(docs, held_out=docs.doc_id >= 100).collect()}
+        assert found[100].base_score == pytest.approx(found[101].base_score)
+        assert found[100].score > found[100].base_score + 3 and found[100].score > found[101].score + 3
+        scores.append([found[i].score for i in range(102)])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_scoring_odd_rows(odd, none):
     found = suffix_tree_lm.score(odd).collect()
     assert sorted(r.n_tokens for r in found) == sorted(len((t or "").encode().split()) + 1 for _, t, _ in ODD)
