@@ -190,14 +190,23 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
-    """Pack all documents into sequences of at most ``capacity`` tokens, and say where each piece lies.
+    """Pack all documents into training sequences of at most ``capacity`` tokens.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset``. A null or empty text is one end token.
-    Repeated rows are packed as often as they occur, and rows without an id
-    too. No rows give no rows. ``token_pieces`` has the ids themselves.
+    Returns ``sequence_id``, ``n_tokens``, ``ids`` (packed, little-endian 32
+    bits) and ``pieces``: the ``offset``, ``doc_id``, ``piece``, ``start`` and
+    ``length`` of what the sequence holds, in order. A null or empty text is one
+    end token. Repeated rows are packed as often as they occur, and rows without
+    an id too. No rows give no rows.
     """
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(docs, tokenizer_dir, capacity, id_col, text_col)
-    stored = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return place_pieces(stored, capacity).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Places are found without the ids, which are then moved to their sequences.
+    places = place_pieces(stored.drop("start", "ids"), capacity).select("row", "sequence_id", "offset")
+    parts = stored.join(places, "row").groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "row", "doc_id", "piece", "start", "length", "ids"))).alias("parts"))
+    fields = ("offset", "doc_id", "piece", "start", "length")
+    return parts.select(
+        "sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("n_tokens"),
+        F.aggregate("parts", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"),
+        F.transform("parts", lambda p: F.struct(*[p[f].alias(f) for f in fields])).alias("pieces"))

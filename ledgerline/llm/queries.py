@@ -36,8 +36,10 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where each piece of each tokenised document lies in training sequences of 1,024 tokens."""
-    return packing.pack(documents(spark, base_dir))
+    """Where each piece of each tokenised document lies in training sequences of 1,024 tokens, with a digest of its ids there."""
+    packed = packing.pack(documents(spark, base_dir)).select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    ids = F.expr("substring(ids, cast(4 * p.offset + 1 as int), cast(4 * p.length as int))")
+    return packed.select("p.doc_id", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from ledgerline.llm import packing
+from ledgerline.llm import packing, queries
 
 from .conftest import ODD, prose
 
@@ -58,7 +59,10 @@ def test_the_plan_equals_best_fit_decreasing_piece_by_piece(seed):
 
 
 def test_packed_pieces_lie_gapless_and_hold_the_documents_ids(odd, none, tokenizer):
-    found = packing.pack(odd, TOKENIZERS).collect()
+    packed = {r.sequence_id: r for r in packing.pack(odd, TOKENIZERS).collect()}
+    held = {i: np.frombuffer(r.ids, "<u4") for i, r in packed.items()}
+    assert all(r.n_tokens == len(held[i]) for i, r in packed.items())
+    found = [Row(sequence_id=i, **p.asDict()) for i, r in packed.items() for p in r.pieces]
     sequences, documents = defaultdict(list), defaultdict(list)
     for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -74,6 +78,17 @@ def test_packed_pieces_lie_gapless_and_hold_the_documents_ids(odd, none, tokeniz
             parts = sorted(documents[i], key=lambda r: r.piece)
             assert [p.piece for p in parts] == list(range(len(parts)))
             assert all(p.length == 1024 for p in parts[1:])
-            assert all(zlib.crc32(ids[p.start:p.start + p.length].tobytes()) == p.ids_crc32 for p in parts)
+            assert all((ids[p.start:p.start + p.length] == held[p.sequence_id][p.offset:p.offset + p.length]).all() for p in parts)
     assert sum(r.length for r in found) == total
     assert packing.pack(none, TOKENIZERS).collect() == []
+
+
+def test_digests_are_those_of_the_ids_in_the_sequences(spark, odd, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    texts = {i: text for i, text, _ in ODD if i not in (None, 8)}
+    found = [r for r in queries.packed_sequences(spark, str(tmp_path)).collect() if r.doc_id in texts]
+    assert {r.doc_id for r in found} == set(texts)
+    for r in found:
+        ids = np.array([*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
+        assert zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32

@@ -14,7 +14,7 @@ def test_each_stage_passes_on_documents_and_the_last_packs_them(spark):
         counts.append(docs.count())
     assert counts[0] > counts[1] >= counts[2] >= counts[3] > 0
     packed = corpus_pipeline.run(spark, base)
-    assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    assert packed.selectExpr("inline(pieces)").select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
 def test_stages_take_odd_and_empty_tables(spark, odd, none):
