@@ -41,9 +41,9 @@ def refresh_order_totals(stored: DataFrame, lines: DataFrame, new_lines: DataFra
 
 
 def split_by_arrival(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """(old, new): lines arrived before ``cutoff`` and at or after it."""
+    """(old, new): lines arrived before ``cutoff``, and all others; a line without an arrival time is new."""
     at = F.lit(cutoff).cast("timestamp_ntz")
-    return lines.where(F.col("arrived_at") < at), lines.where(F.col("arrived_at") >= at)
+    return lines.where(F.col("arrived_at") < at), lines.where((F.col("arrived_at") >= at) | F.col("arrived_at").isNull())
 
 
 def stored_then_refreshed(orders: DataFrame, lines: DataFrame, cutoff: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stored_then_refreshed(orders: DataFrame, lines: DataFrame, cutoff: str) -> D
 STOCK_DECREMENT_SQL = """
 WITH s AS (
   SELECT product_id, sum(coalesce(quantity, 0)) AS sold FROM order_lines
-  WHERE arrived_at >= TIMESTAMP '2026-07-01 00:00:00' GROUP BY product_id)
+  WHERE arrived_at >= TIMESTAMP '2026-07-01 00:00:00' OR arrived_at IS NULL GROUP BY product_id)
 SELECT p.product_id, CAST(p.units_in_stock - coalesce(s.sold, 0) AS BIGINT) AS units_in_stock
 FROM products p LEFT JOIN s ON s.product_id = p.product_id
 """

@@ -3,6 +3,7 @@ and scans that read only the columns they need."""
 
 import pytest
 
+from ledgerline.operators import incremental
 from ledgerline.plans import reporting, validation
 from tests.conftest import data_dir
 
@@ -61,3 +62,10 @@ def test_large_tables_need_no_nested_loop(spark):
         assert "LeftSemi" in _plan(reporting.customer_spend_lookup(spark, data_dir("sf0.001")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_line_without_an_arrival_time_is_new(spark):
+    lines = spark.sql("SELECT * FROM VALUES (1, TIMESTAMP_NTZ'2026-06-30 23:59:59'), (2, TIMESTAMP_NTZ'2026-07-01 00:00:00'), "
+                      "(3, CAST(NULL AS TIMESTAMP_NTZ)) AS t(order_id, arrived_at)")
+    old, new = incremental.split_by_arrival(lines, "2026-07-01 00:00:00")
+    assert [r.order_id for r in old.collect()] == [1] and sorted(r.order_id for r in new.collect()) == [2, 3]
