@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     exact_dedup,
+    merge_replay,
     mixing,
     packing,
     pseudonyms,
@@ -14,6 +15,7 @@ from ledgerline.llm import (
     secrets,
     sharding,
     simhash_dedup,
+    source_divergence,
     suffix_tree_lm,
     toxicity,
 )
@@ -81,3 +83,16 @@ def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def found_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The places of credentials and random-looking strings in every document."""
     return secrets.find_secrets(documents(spark, base_dir))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they decode to."""
+    decoded = merge_replay.decode(merge_replay.encode(documents(spark, base_dir)))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def diverging_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources' vocabularies are from each other, and the terms that set each apart from its language."""
+    return source_divergence.audit_sources(documents(spark, base_dir))
