@@ -33,11 +33,11 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 SPACE_AFTER_SPACE = r"[\t-\r\x{85}\p{Z}] "
 #: Words whose ids a worker remembers; only its speed and memory depend on it.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Chunks of so many characters aren't remembered.
 LONG = 64
 #: Bytes of text whose new words are encoded together.
-STRETCH = 8 << 20
+STRETCH = 4 << 20
 #: No token: the end of a word, or a position merged into the one before it.
 NONE = -1
 

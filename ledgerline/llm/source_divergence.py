@@ -36,25 +36,26 @@ CELLS = 1 << 22
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, ``n`` (occurrences) and ``docs`` (documents with it), several rows for some terms."""
-    def rows(counts: dict, found: dict) -> pa.RecordBatch:
-        keys = [(lang, source, term, n, found[lang, source][term]) for (lang, source), c in counts.items() for term, n in c.items()]
-        columns = list(zip(*keys)) or [()] * 5
-        types = [pa.string()] * 2 + [pa.binary()] + [pa.int64()] * 2
-        lang, source, term, n, in_docs = (pa.array(c, t) for c, t in zip(columns, types))
-        return pa.RecordBatch.from_arrays([lang, source, term.cast(pa.string()), n, in_docs], ["lang", "source", "term", "n", "docs"])
+    def rows(counts: dict[tuple, Counter], found: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), n in counts.items():
+            docs = pa.array(map(found[lang, source].__getitem__, n), pa.int64())
+            terms = pa.array(n, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(n)), pa.repeat(source, len(n)), terms, pa.array(n.values(), pa.int64()), docs],
+                ["lang", "source", "term", "n", "docs"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, found = defaultdict(Counter), defaultdict(Counter)
         for part in slices(batches):
             for lang, source, text in zip(*(part[c].to_pylist() for c in ("lang", "source", "text"))):
-                terms = Counter(TERM.findall(text.encode().lower()))
+                terms = TERM.findall(text.encode().lower())
                 counts[lang, source].update(terms)
-                found[lang, source].update(terms.keys())
+                found[lang, source].update(set(terms))
             if sum(map(len, counts.values())) > COUNTED:
-                yield rows(counts, found)
+                yield from rows(counts, found)
                 counts.clear()
                 found.clear()
-        yield rows(counts, found)
+        yield from rows(counts, found)
 
     return docs.mapInArrow(run, "lang string, source string, term string, n long, docs long")
 
