@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words are runs of characters other than ASCII white space, as ``bytes.split()`` finds them.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 TEXT_ROWS = 512
+#: Bytes of text that a task tokenises at once.
+STRETCH = 4 << 20
+#: A space after other white space.
+SPACE_AFTER_SPACE = r"[\t-\r\x{85}\p{Z}] "
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -30,6 +36,36 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXT_ROWS)
 
 
+def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Slices that together hold about ``STRETCH`` bytes."""
+    held, size = [], 0
+    for part in slices(batches):
+        held.append(part)
+        size += part.nbytes
+        if size >= STRETCH:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def encode_by_word(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    """Packed token ids of every text, from those of its distinct words.
+
+    Byte-level BPE starts a new piece at each space that follows another
+    character, so texts are cut there and ``encode`` gets every distinct word with
+    its space once. Where a space follows other white space, it gets the whole text.
+    """
+    whole = pc.match_substring_regex(texts, SPACE_AFTER_SPACE)
+    words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    starts, flat = words.offsets.to_numpy()[:-1], words.flatten().dictionary_encode()
+    first = pc.if_else(whole, texts, words.flatten().take(pa.array(starts))).to_pylist()  # no space before these
+    which = flat.indices.to_numpy().copy()
+    which[starts] = len(flat.dictionary) + np.arange(len(starts))
+    ids = pa.array(encode([" " + word for word in flat.dictionary.to_pylist()] + first), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(pa.array(which))), b"")
+
+
 def fresh_name(df: DataFrame) -> str:
     """A column name that no column of ``df`` has."""
     return f"_{uuid.uuid4().hex}"

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import id_and_text, id_type, slices
+from ledgerline.llm.common import encode_by_word, id_and_text, id_type, slices, stretches
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's texts are split; no merge crosses a split.
@@ -31,13 +31,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPLIT = regex.compile(SPLIT_PATTERN)
 #: Words of Western letters are one piece.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-SPACE_AFTER_SPACE = r"[\t-\r\x{85}\p{Z}] "
 #: Words whose ids a worker remembers; only its speed and memory depend on it.
 REMEMBERED = 200_000
 #: Chunks of so many characters aren't remembered.
 LONG = 64
-#: Bytes of text whose new words are encoded together.
-STRETCH = 4 << 20
 #: No token: the end of a word, or a position merged into the one before it.
 NONE = -1
 
@@ -140,21 +137,8 @@ class Encoder(dict):
         return packed
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Token ids of every text.
-
-        The split pattern starts a piece at each space that follows another
-        character, so texts are cut there. Where a space follows other white
-        space, the whole text is one chunk.
-        """
-        whole = pc.match_substring_regex(texts, SPACE_AFTER_SPACE)
-        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        starts, flat = words.offsets.to_numpy()[:-1], words.flatten().dictionary_encode()
-        first = pc.if_else(whole, texts, words.flatten().take(pa.array(starts))).to_pylist()  # no space before these
-        which = flat.indices.to_numpy().copy()
-        which[starts] = len(flat.dictionary) + np.arange(len(starts))
-        packed = self.ids([" " + word for word in flat.dictionary.to_pylist()] + first)
-        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, pa.array(packed, pa.binary()).take(pa.array(which))), b"")
-        _, offsets, values = joined.buffers()
+        """Token ids of every text."""
+        _, offsets, values = encode_by_word(texts, self.ids).buffers()
         return pa.ListArray.from_arrays(
             pa.array(np.frombuffer(offsets, np.int32)[:len(texts) + 1] // 4), pa.array(np.frombuffer(values or b"", "<i4")))
 
@@ -164,19 +148,6 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(load_merges(path))
 
 
-def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """Slices that together hold about ``STRETCH`` bytes."""
-    held, size = [], 0
-    for part in slices(batches):
-        held.append(part)
-        size += part.nbytes
-        if size >= STRETCH:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def _path(tokenizer_dir: str | None, rank_file: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], rank_file)
 

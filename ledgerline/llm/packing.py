@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import chunk_of, id_and_text, id_type, running_total, slices
+from ledgerline.llm.common import chunk_of, encode_by_word, id_and_text, id_type, running_total, stretches
 from ledgerline.session import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -29,25 +28,27 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_ID = 2
 #: Encoded words that a worker remembers; only its speed and memory depend on it.
 REMEMBERED = 400_000
+#: The vocabulary's 50,257 ids fit 16 bits.
+ID_TYPE = np.dtype("<u2")
 
 
 class _Words(dict):
-    """Token ids (little-endian, 32 bits) of a word with the space before it, encoded when first seen."""
+    """Token ids (little-endian, 16 bits) of words with the space before them, encoded when first seen."""
 
     def __init__(self, encoding: tiktoken.Encoding):
         self.encode = encoding.encode_ordinary
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
-
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self.ids(" " + word)
+        found = np.array(self.encode(word), ID_TYPE).tobytes()
         if len(word) < 64:
             self[word] = found
         return found
 
+    def ids(self, words: list[str]) -> list[bytes]:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return [self[word] for word in words]
+
 
 @lru_cache(maxsize=2)
 def _words(tokenizer_dir: str) -> _Words:
@@ -56,17 +57,9 @@ def _words(tokenizer_dir: str) -> _Words:
     return _Words(tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
 
 
-def encode(text: str, tokenizer_dir: str) -> bytes:
-    """The text's token ids, packed as little-endian 32-bit numbers.
-
-    No token spans a single space between words, so words are encoded one by
-    one and remembered. Texts with a space after other white space are encoded whole.
-    """
-    words = _words(tokenizer_dir)
-    if re.search(r"\s ", text):
-        return words.ids(text)
-    first, *rest = text.split(" ")
-    return words.ids(first) + b"".join(map(words.__getitem__, rest))
+def encode(texts: pa.Array, tokenizer_dir: str) -> pa.Array:
+    """The token ids of every text, packed as little-endian 16-bit numbers."""
+    return encode_by_word(texts, _words(tokenizer_dir).ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, id_col: str = "doc_id",
@@ -74,23 +67,24 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, id_c
     """Tokenise whole texts, end each with id 2 and cut those above ``capacity`` into pieces.
 
     All pieces but a document's first have ``capacity`` ids. Returns ``doc_id``,
-    ``piece``, ``start``, ``length``, ``ids`` (packed, little-endian 32 bits).
+    ``piece``, ``start``, ``length``, ``ids`` (packed, little-endian 16 bits).
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END_ID], "<u4").tobytes()
-        for part in slices(batches):
+        width, end = ID_TYPE.itemsize, np.array([END_ID], ID_TYPE).tobytes()
+        for parts in stretches(batches):
+            doc_ids = pa.concat_arrays([part["doc_id"] for part in parts])
             row, piece, start, ids = [], [], [], []
-            for i, text in enumerate(part["text"].to_pylist()):
-                packed = encode(text, tokenizer_dir) + end
-                n = len(packed) // 4
+            for i, packed in enumerate(encode(pa.concat_arrays([part["text"] for part in parts]), tokenizer_dir).to_pylist()):
+                packed += end
+                n = len(packed) // width
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 row += [i] * (len(cuts) - 1)
                 piece += range(len(cuts) - 1)
                 start += cuts[:-1]
-                ids += [packed[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
-            length = [len(x) // 4 for x in ids]
+                ids += [packed[width * a:width * b] for a, b in zip(cuts, cuts[1:])]
+            length = [len(x) // width for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                [doc_ids.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                  pa.array(length, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
 
     schema = f"doc_id {id_type(docs, id_col)}, piece int, start long, length long, ids binary"
@@ -192,7 +186,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024
          text_col: str = "text") -> DataFrame:
     """Pack all documents into training sequences of at most ``capacity`` tokens.
 
-    Returns ``sequence_id``, ``n_tokens``, ``ids`` (packed, little-endian 32
+    Returns ``sequence_id``, ``n_tokens``, ``ids`` (packed, little-endian 16
     bits) and ``pieces``: the ``offset``, ``doc_id``, ``piece``, ``start`` and
     ``length`` of what the sequence holds, in order. A null or empty text is one
     end token. Repeated rows are packed as often as they occur, and rows without

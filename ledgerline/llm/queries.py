@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,7 @@ from ledgerline.llm import (
     suffix_tree_lm,
     toxicity,
 )
+from ledgerline.llm.common import id_type
 
 #: The key under which pseudonyms are made where the session sets none.
 PSEUDONYM_KEY_CONF = "ledgerline.pseudonym.key"
@@ -39,9 +45,21 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in training sequences of 1,024 tokens, with a digest of its ids there."""
-    packed = packing.pack(documents(spark, base_dir)).select("sequence_id", "ids", F.explode("pieces").alias("p"))
-    ids = F.expr("substring(ids, cast(4 * p.offset + 1 as int), cast(4 * p.length as int))")
-    return packed.select("p.doc_id", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")
+    docs = documents(spark, base_dir)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces, sequence = batch["pieces"].flatten(), batch["pieces"].value_parent_indices()
+            column = {name: pieces.field(name) for name in names if name not in ("ids_crc32", "sequence_id")}
+            held = [np.frombuffer(ids, packing.ID_TYPE).astype("<u4") for ids in batch["ids"].to_pylist()]
+            spans = zip(sequence.to_pylist(), column["offset"].to_pylist(), column["length"].to_pylist())
+            crc = pa.array([zlib.crc32(held[i][at:at + n]) for i, at, n in spans], pa.int64())
+            columns = {**column, "ids_crc32": crc, "sequence_id": batch["sequence_id"].take(sequence)}
+            yield pa.RecordBatch.from_arrays([columns[c] for c in names], names)
+
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    schema = f"doc_id {id_type(docs)}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return packing.pack(docs).mapInArrow(digest, schema)
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

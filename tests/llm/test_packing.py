@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ def tokenizer():
     "", " ", "a b", "a  b", "a   b", " a", "a ", "a \n b", "a\n b\n\nc", "a  b", "it's 12 o'clock!!", "\t x", "é 漢字 😀  y", prose(2, 400)])
 def test_words_encoded_one_by_one_give_the_tokenizers_ids(tokenizer, text):
     expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(packing.encode(text, TOKENIZERS), "<u4").tolist() == expected
+    assert np.frombuffer(packing.encode(pa.array([text]), TOKENIZERS)[0].as_py(), "<u2").tolist() == expected
 
 
 def _best_fit(lengths, capacity):
@@ -60,7 +61,7 @@ def test_the_plan_equals_best_fit_decreasing_piece_by_piece(seed):
 
 def test_packed_pieces_lie_gapless_and_hold_the_documents_ids(odd, none, tokenizer):
     packed = {r.sequence_id: r for r in packing.pack(odd, TOKENIZERS).collect()}
-    held = {i: np.frombuffer(r.ids, "<u4") for i, r in packed.items()}
+    held = {i: np.frombuffer(r.ids, "<u2") for i, r in packed.items()}
     assert all(r.n_tokens == len(held[i]) for i, r in packed.items())
     found = [Row(sequence_id=i, **p.asDict()) for i, r in packed.items() for p in r.pieces]
     sequences, documents = defaultdict(list), defaultdict(list)
