@@ -331,10 +331,13 @@ def stockouts(decisions: DataFrame) -> DataFrame:
     stock recorded and its (order, product) pair was not accepted yet; re-deliveries of an accepted
     line and lines of bad quantity are refused for other reasons and not counted.
     """
-    accepted_at = F.min(F.when(F.col("accepted"), F.col("arrived_at"))).over(Window.partitionBy("order_id", "product_id"))
+    pair = Window.partitionBy("order_id", "product_id")
+    # Lines without an arrival time count as the first to arrive.
+    arrival = F.coalesce("arrived_at", F.lit("0001-01-01").cast("timestamp_ntz"))
+    accepted_at = F.min(F.when(F.col("accepted"), arrival)).over(pair)
     stocked = decisions.where(F.col("stock_after").isNotNull()).withColumn("_accepted_at", accepted_at)
     short = (~F.col("accepted") & (F.col("quantity") > 0)
-             & (F.col("_accepted_at").isNull() | (F.col("arrived_at") < F.col("_accepted_at"))))
+             & (F.col("_accepted_at").isNull() | (arrival < F.col("_accepted_at"))))
     return stocked.groupBy("product_id").agg(
         F.min(F.when(F.col("accepted") & (F.col("stock_after") <= 0), F.col("arrived_at"))).alias("sold_out_at"),
         F.count(F.when(short, F.lit(1))).cast("bigint").alias("n_refused"),

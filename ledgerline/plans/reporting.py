@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import reports, totals
+from ledgerline.operators import history, lookalikes, reports, totals
 from ledgerline.session import run_dir
 from ledgerline.sources.ledger import read_table
 
@@ -177,3 +177,15 @@ def customer_code_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'customer_code_repair')}/sales_orders"
     repaired.write.parquet(path)
     return spark.read.parquet(path).select("order_id", "original_id", "customer_id", "status")
+
+
+def mistyped_customer_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers that the orders' unknown codes may have meant, allowing for two typing errors."""
+    customers = _t(spark, base_dir, "customers")
+    orders = reports.repaired_customer_codes(_t(spark, base_dir, "sales_orders").select("order_id", "customer_id"), customers)
+    return lookalikes.mistyped_customer_codes(orders.where("status = 'unknown'").select("customer_id"), customers)
+
+
+def order_total_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order's total as it was known from one arrival of lines to the next."""
+    return history.order_total_history(_t(spark, base_dir, "order_lines"))

@@ -1,4 +1,4 @@
-"""Streaming order lines: totals, spend, rankings, enrichment, dedup, validation and stock.
+"""Streaming order lines: totals, spend, rankings, enrichment, dedup and validation.
 
 Every job survives a restart from its checkpoint without losing or repeating
 a line:
@@ -15,21 +15,17 @@ a line:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.money import amount_rate, to_money
-from ledgerline.operators import admission, stock
+from ledgerline.operators import admission
 from ledgerline.operators.totals import ORDER_TOTAL_TYPE, SPEND_TYPE
 from ledgerline.schema import LEDGER
+from ledgerline.streaming.upserts import BATCH, newest_rows, upsert, write_batch
 
 LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in LEDGER["order_lines"].columns)
-BATCH = "batch_id"
-# The streamed stock writes a compaction of its snapshots every this many batches.
-COMPACT_EVERY = 64
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,29 +61,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite partition ``batch_id`` of ``path`` only: replaying a batch replaces its own rows."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
-
-
 def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not _exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
 
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """The batch ids with a partition under ``path``: a listing of folder names, one per batch."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    return [int(n.split("=", 1)[1]) for n in names if n.startswith(BATCH + "=")]
-
-
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger to finish; re-raise its failure."""
     query.awaitTermination()
@@ -96,38 +75,25 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     df_writer = df_writer.option("checkpointLocation", checkpoint)
     df_writer = df_writer.trigger(availableNow=True) if available_now else df_writer.trigger(processingTime="10 seconds")
     return df_writer.start()
 
 
-def _upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
-    return sink
-
-
-def latest_by_key(spark: SparkSession, path: str, key: list[str], value_cols: list[str]) -> DataFrame:
-    """The newest row per key across the ``batch_id`` partitions of an upsert log."""
-    log = spark.read.parquet(path)
-    newest = log.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("_v"))
-    return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
 # Order totals -----------------------------------------------------------------
 
 def start_order_totals(lines: DataFrame, checkpoint: str, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running exact sum per order; each batch's touched orders are appended to an upsert log."""
     use_disk_state(lines.sparkSession)
     sums = lines.groupBy("order_id").agg(F.sum(amount_rate()).alias("amount"))
-    writer = sums.writeStream.outputMode("update").foreachBatch(_upsert_by_batch(out_dir))
-    return _start(writer, checkpoint, available_now)
+    writer = sums.writeStream.outputMode("update").foreachBatch(upsert(out_dir, ["order_id"]))
+    return start(writer, checkpoint, available_now)
 
 
 def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals: the newest sum of every order, rounded once to cents."""
-    latest = latest_by_key(spark, out_dir, ["order_id"], ["amount"])
+    latest = newest_rows(spark, out_dir, ["order_id"])
     return latest.select("order_id", to_money(F.col("amount"), ORDER_TOTAL_TYPE).alias("total_price"))
 
 
@@ -149,12 +115,12 @@ def start_customer_spend(lines: DataFrame, orders: DataFrame, customers: DataFra
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("amount"))
     )
-    writer = spend.writeStream.outputMode("update").foreachBatch(_upsert_by_batch(out_dir))
-    return _start(writer, checkpoint, available_now)
+    writer = spend.writeStream.outputMode("update").foreachBatch(upsert(out_dir, ["customer_id"]))
+    return start(writer, checkpoint, available_now)
 
 
 def customer_spend_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_by_key(spark, out_dir, ["customer_id"], ["amount"])
+    latest = newest_rows(spark, out_dir, ["customer_id"])
     return latest.select(
         "customer_id",
         F.coalesce(to_money(F.col("amount"), SPEND_TYPE), F.lit(0).cast(SPEND_TYPE)).alias("total_spend"),
@@ -176,10 +142,10 @@ def start_top_products(lines: DataFrame, products: DataFrame, checkpoint: str, o
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         top = batch.orderBy(F.desc_nulls_last("units_sold"), F.asc_nulls_last("product_name")).limit(n)
-        _write_batch(top, out_dir, batch_id)
+        write_batch(top, out_dir, batch_id)
 
     writer = units.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def top_products_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -210,7 +176,7 @@ def start_order_details(lines: DataFrame, orders: DataFrame, customers: DataFram
         .select("order_id", "sold_at", "contact_name", "product_name")
     )
     writer = details.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 # Dedup ------------------------------------------------------------------------
@@ -220,7 +186,7 @@ def start_dedup(lines: DataFrame, checkpoint: str, out_dir: str, available_now:
     use_disk_state(lines.sparkSession)
     distinct = lines.dropDuplicates(LEDGER["order_lines"].column_names)
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 # Validated ingest -------------------------------------------------------------
@@ -233,92 +199,8 @@ def start_ingest(lines: DataFrame, orders: DataFrame, products: DataFrame, check
     def ingest(batch: DataFrame, batch_id: int) -> None:
         taken = _before(spark, clean_dir, batch_id)
         accepted, quarantined = admission.accept_lines(batch, orders, products, taken_pairs=taken)
-        _write_batch(accepted, clean_dir, batch_id)
-        _write_batch(quarantined, quarantine_dir, batch_id)
+        write_batch(accepted, clean_dir, batch_id)
+        write_batch(quarantined, quarantine_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(ingest)
-    return _start(writer, checkpoint, available_now)
-
-
-# Stock ------------------------------------------------------------------------
-
-def start_stock(lines: DataFrame, products: DataFrame, checkpoint: str, decisions_dir: str, stock_dir: str,
-                available_now: bool = True, compact_dir: str | None = None,
-                compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Admit lines against stock batch after batch; record decisions and the stock of touched products.
-
-    With ``compact_dir``, the newest stock of every product is written there
-    every ``compact_every`` batches, and a batch reads that compaction plus
-    the snapshots written since instead of every earlier snapshot.
-    """
-    spark = lines.sparkSession
-    catalogue = products.select("product_id", F.col("units_in_stock").cast("long").alias("units_in_stock"))
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        earlier_stock = _before(spark, stock_dir, batch_id)
-        if earlier_stock is not None and compact_dir is not None:
-            earlier_stock = _compacted_history(spark, stock_dir, compact_dir, batch_id, compact_every)
-        opening = catalogue
-        if earlier_stock is not None:
-            # Only the products this batch orders need their current stock.
-            ordered = batch.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-            opening = _current_stock(catalogue.join(ordered, "product_id", "left_semi"),
-                                     earlier_stock.join(ordered, "product_id", "left_semi"))
-        earlier = _before(spark, decisions_dir, batch_id)
-        taken = earlier.where(F.col("accepted")) if earlier is not None else None
-        decisions = stock.stock_admission(batch, products, opening=opening, taken_pairs=taken)
-        _write_batch(decisions, decisions_dir, batch_id)
-        written = spark.read.parquet(decisions_dir).where(F.col(BATCH) == batch_id)
-        touched = written.select("product_id").distinct()
-        _write_batch(stock.closing_stock(products, written, opening).join(touched, "product_id", "left_semi"),
-                     stock_dir, batch_id)
-
-    writer = lines.writeStream.foreachBatch(admit)
-    return _start(writer, checkpoint, available_now)
-
-
-def _history_since(spark: SparkSession, stock_dir: str, compact_dir: str, since: int, batch_id: int) -> DataFrame:
-    """Stock snapshots of batches before ``batch_id``: the compaction made at batch ``since`` (labelled
-    as batch ``since - 1``) and the snapshots of batches ``since`` to ``batch_id - 1``."""
-    snap = ["product_id", "units_in_stock", BATCH]
-    deltas = spark.read.parquet(stock_dir).where((F.col(BATCH) >= since) & (F.col(BATCH) < batch_id)).select(*snap)
-    if since == 0:
-        return deltas
-    base = spark.read.parquet(compact_dir).where(F.col(BATCH) == since).select(
-        "product_id", "units_in_stock", F.lit(since - 1).cast("long").alias(BATCH))
-    return base.unionByName(deltas)
-
-
-def _compacted_history(spark: SparkSession, stock_dir: str, compact_dir: str, batch_id: int, every: int) -> DataFrame:
-    """Stock snapshots of batches before ``batch_id``, read through the newest compaction.
-
-    When the newest compaction at or before ``batch_id`` is ``every`` or more
-    batches old, batch ``batch_id`` first writes a new one: every product's
-    newest stock from batches before it. It uses only earlier batches, so a
-    replayed batch rewrites the same compaction.
-    """
-    since = max((c for c in _batch_ids(spark, compact_dir) if c <= batch_id), default=0)
-    if batch_id - since >= every:
-        newest = _history_since(spark, stock_dir, compact_dir, since, batch_id).groupBy("product_id").agg(
-            F.max_by("units_in_stock", BATCH).alias("units_in_stock"))
-        _write_batch(newest, compact_dir, batch_id)
-        since = batch_id
-    return _history_since(spark, stock_dir, compact_dir, since, batch_id)
-
-
-def _current_stock(catalogue: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Catalogue stock overridden by the newest recorded stock of each product (null included)."""
-    newest = snapshots.groupBy("product_id").agg(
-        F.max_by("units_in_stock", BATCH).alias("_now"), F.lit(True).alias("_seen"))
-    return catalogue.select("product_id", "units_in_stock").join(newest, "product_id", "left").select(
-        "product_id",
-        F.when(F.col("_seen"), F.col("_now")).otherwise(F.col("units_in_stock").cast("long")).alias("units_in_stock"),
-    )
-
-
-def stock_table(spark: SparkSession, products: DataFrame, stock_dir: str) -> DataFrame:
-    """Current stock of every product: the newest recorded value, else the catalogue's."""
-    catalogue = products.select("product_id", "units_in_stock")
-    if not _exists(spark, stock_dir):
-        return catalogue.select("product_id", F.col("units_in_stock").cast("long"))
-    return _current_stock(catalogue, spark.read.parquet(stock_dir))
+    return start(writer, checkpoint, available_now)

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import stock
 from tests.conftest import data_dir, rows
@@ -196,3 +197,12 @@ def test_exact_redeliveries_take_no_line_out_of_the_fold(spark):
     assert stock.closing_stock(products, decided).first().units_in_stock == 0
     # Only order 6 was refused for lack of stock: the copies of order 1 repeat an accepted line.
     assert [tuple(r)[2:] for r in stock.stockouts(decided).collect()] == [(1, 1)]
+
+
+def test_a_redelivery_of_a_line_accepted_without_an_arrival_time_is_no_stockout(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 1.0, 1, 0.0, None), (1, 7, 1.0, 1, 0.0, "2024-01-01"), (2, 7, 1.0, 1, 0.0, "2024-01-02")],
+        "order_id long, product_id long, unit_price double, quantity smallint, discount double, at string",
+    ).withColumn("arrived_at", F.col("at").cast("timestamp_ntz"))
+    products = spark.createDataFrame([(7, 1)], "product_id bigint, units_in_stock smallint")
+    assert [tuple(r)[2:] for r in stock.stockouts(stock.stock_admission(lines, products)).collect()] == [(1, 1)]
