@@ -108,11 +108,13 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.
 
-    Documents stay whole: one that a source's last block cuts counts if half of it is taken. Rows that share an id, or lack one, are taken as often as the most taken of them.
+    Documents stay whole: one that a source's last block cuts counts if half of it is taken, or if it
+    holds half of what the mix wants of its source, so that no source is lost. Rows that share an id, or lack one, are taken as often as the most taken of them.
     """
     name = fresh_name(docs)
     taken = mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0")
+    whole = F.greatest(F.round(F.col("taken") / F.col("size")), (2 * F.col("taken") >= F.col("target")).cast("double"))
     copies = taken.groupBy("doc_id").agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(f"{name}n")).withColumnRenamed("doc_id", name)
+        F.max(whole).cast("int").alias(f"{name}n")).withColumnRenamed("doc_id", name)
     return (docs.join(copies.where(F.col(f"{name}n") > 0), docs[id_col].eqNullSafe(F.col(name)))
             .withColumn(name, F.explode(F.sequence(F.lit(1), F.col(f"{name}n")))).drop(name, f"{name}n"))

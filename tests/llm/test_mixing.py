@@ -58,3 +58,9 @@ def test_shards_hold_every_row_once_in_random_order(spark, odd, none, bucket_byt
     assert sorted(r.size for r in sharding.shard_of_documents(odd, bucket_bytes=bucket_bytes).collect()) == sorted(
         len((t or "").encode()) + 1 for _, t, _ in ODD)
     assert sharding.shard_of_documents(none).collect() == []
+
+
+def test_a_source_of_one_long_document_stays_in_the_mix(spark):
+    docs = rows_to_docs(spark, [(1, "word " * 10_000, "c")] + [(i, "word " * 50, "ab"[i % 2]) for i in range(2, 400)])
+    kept = mixing.mixed_documents(docs).groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in kept}["c"] == 1 and len(kept) == 3
