@@ -30,14 +30,16 @@ _SHAPES = {
     "card": r"\d(?:[ -]?\d){12,18}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}",
 }
+#: What may stand before and after each kind. A card's check digit lets it also stand next to a dash.
+_EDGES = dict.fromkeys(_SHAPES, _EDGE) | {"card": (r"(?<![\w.+])", r"(?!\w|\.\d)")}
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+%-])[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b", re.A),
-    "number": re.compile(f"{_EDGE[0]}(?:{'|'.join(f'(?P<{k}>{x})' for k, x in _SHAPES.items())}){_EDGE[1]}", re.A),
+    "number": re.compile(_EDGE[0] + f"(?:{'|'.join(f'(?P<{k}>{x}){_EDGES[k][1]}' for k, x in _SHAPES.items())})", re.A),
 }
-#: Each kind's shape with what may stand before it, and what may follow it, inside a longer run. A card's check
-#: digit lets it also stand next to a dash.
-_INNER = {k: (re.compile(f"{_EDGE[0]}(?:{x})", re.A), re.compile(_EDGE[1], re.A)) for k, x in _SHAPES.items()}
-_INNER["card"] = re.compile(rf"(?<![\w.+]){_SHAPES['card']}", re.A), re.compile(r"(?!\w|\.\d)", re.A)
+#: Each kind's shape with what may stand before it, and what may follow it, inside a longer run.
+_INNER = {k: (re.compile(f"{_EDGES[k][0]}(?:{x})", re.A), re.compile(_EDGES[k][1], re.A)) for k, x in _SHAPES.items()}
+#: Digits that only look like a phone number: thousands in groups of three, and ranges or lists of years.
+_ORDINARY = re.compile(r"[1-9]\d{0,2}(?:( \d{3})+|(\.\d{3})+)|(?:[1-9]\d*[ .-])?(?:1[5-9]|20)\d\d[ .-](?:1[5-9]|20)\d\d", re.A)
 _SEPARATOR = re.compile(r"[ ./-]+")
 _CARD_GROUPS = re.compile(r"\d{3,}(?:[ -]\d{3,})*", re.A)
 _STARTS = re.compile(r"[\d@]", re.A)
@@ -135,14 +137,19 @@ def _ssn(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """Keep a country code; permute the rest, whose first digit is no zero unless it was one."""
+    """Keep a country code; permute the rest, whose first digit is no zero unless it was one.
+
+    Ordinary numbers stay (see ``_ORDINARY``), and no pseudonym looks like one.
+    """
+    if _ORDINARY.fullmatch(text):
+        return None
     code = re.match(r"\+\d{1,3}(?=[ .(-])[ .-]?", text)
     head, rest = (code[0], text[code.end():]) if code else ("", text)
     digits = re.sub(r"\D", "", rest)
     if not 7 <= len(digits) <= 12:
         return None
     zero = digits[0] == "0"
-    return head + _refill(rest, permute_characters(digits, key, "phone", lambda s: (s[0] == "0") == zero))
+    return head + _refill(rest, permute_characters(digits, key, "phone", lambda s: (s[0] == "0") == zero and not _ORDINARY.fullmatch(head + _refill(rest, s))))
 
 
 def _day(text: str, key: bytes) -> str | None:
@@ -245,7 +252,8 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     """Every row's ``doc_id``, ``text`` with pseudonyms, ``n_replaced`` and ``spans`` (kind, start, stop in the new text).
 
     Null texts become empty. Values that fail their check, such as a card number
-    with a wrong check digit, stay. Each row is treated by itself.
+    with a wrong check digit, stay, and so do numbers in groups of three digits and
+    ranges of years. Each row is treated by itself. No rows give no rows.
     """
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -26,7 +27,7 @@ from ledgerline.llm import (
 )
 from ledgerline.llm.common import id_type
 
-#: The key under which pseudonyms are made where the session sets none.
+#: Setting that holds the secret key of the pseudonyms. Without it each run draws its own, and only links values within the run.
 PSEUDONYM_KEY_CONF = "ledgerline.pseudonym.key"
 
 
@@ -94,7 +95,7 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with personal numbers, dates and addresses replaced by pseudonyms of the same format."""
-    key = spark.conf.get(PSEUDONYM_KEY_CONF, "set ledgerline.pseudonym.key to a secret").encode()
+    key = (spark.conf.get(PSEUDONYM_KEY_CONF, None) or os.urandom(32).hex()).encode()
     return pseudonyms.pseudonymise(documents(spark, base_dir), key)
 
 

@@ -24,6 +24,8 @@ WINDOW = 20
 #: Character classes, narrowest first, with the bits per character from which a window counts as random.
 CLASSES = [
     (r"^[0-9a-fA-F]+$", 2.9),
+    (r"^[a-z]+$|^[A-Z]+$", 4.0),
+    (r"^[A-Za-z]+$", 3.85),
     (r"^[0-9A-Z]+$|^[0-9a-z]+$", 3.5),
     (r"^[0-9A-Za-z]+$", 3.7),
     (r"^[0-9A-Za-z+/_=-]+$", 3.8),
@@ -34,6 +36,10 @@ ALLOWED = [
     r"^/?(?:[A-Za-z]+[0-9]{0,4}[/_-]+)++[A-Za-z]*[0-9]{0,4}$",  # possessive, so that a long string can't exhaust the stack
     r"(?i)example|sample|dummy|placeholder|changeme|xxxx|1234567",
 ]
+#: Parts of a path or assignment that are words, not keys. The rest of the string is judged without them.
+PLAIN_PART = r"^[A-Z]?[a-z]{0,15}[0-9]{0,4}$|^[A-Z]{0,15}[0-9]{0,4}$"
+#: Letters alone are only random if both cases have this share of them; names joined by capitals have fewer capitals.
+LEAST_CASE = 0.3
 SPAN = "array<struct<start:int,rank:int,stop:int,kind:string>>"
 
 
@@ -84,10 +90,21 @@ def highest_entropy(word: Column, window: int = WINDOW) -> Column:
     return F.aggregate(steps, start, step, lambda s: s["best"])
 
 
+def without_plain_parts(word: Column) -> Column:
+    """The parts of ``word`` between separators that aren't plain words, unless too little is left to judge."""
+    rest = F.array_join(F.filter(F.split(word, "[/=_]"), lambda part: ~part.rlike(PLAIN_PART)), "/")
+    return F.when(word.rlike("[/=_]") & (F.length(rest) >= WINDOW), rest).otherwise(word)
+
+
 def looks_random(word: Column) -> Column:
-    """Whether ``word`` mixes letters and digits, no allow-list entry fits, and a window reaches its class's entropy."""
+    """Whether no allow-list entry fits ``word`` and a window reaches the entropy of its class.
+
+    Strings without letters are numbers. Letters alone need a fair share of each case, or just one case.
+    """
     least = reduce(lambda rest, c: F.when(word.rlike(c[0]), c[1]).otherwise(rest), reversed(CLASSES), F.lit(99.0))
-    mixed = word.rlike("[0-9]") & word.rlike("[A-Za-z]")
+    capitals = F.regexp_count(word, F.lit("[A-Z]")) / F.length(word)
+    mixed = word.rlike("[A-Za-z]") & (word.rlike("[0-9]") | word.rlike("^[a-z]+$|^[A-Z]+$")
+                                      | (word.rlike("^[A-Za-z]+$") & capitals.between(LEAST_CASE, 1 - LEAST_CASE)))
     allowed = reduce(lambda a, b: a | b, [word.rlike(p) for p in ALLOWED])
     return F.when(mixed & ~allowed, highest_entropy(word) >= least).otherwise(F.lit(False))
 
@@ -102,14 +119,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spans`` lists kind:start:stop in code points, stop exclusive, by start and
     then kind. Random-looking strings (kind ``entropy``) are added where no
     pattern already covers them. ``base_sha256`` is the digest of the list
-    without them. Null and empty texts have none. Each row is scanned by itself.
+    without them. Null and empty texts have none. Each row is scanned by itself. No rows give no rows.
     """
     text = F.col("_text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     found = texts.withColumns({
         kind: _spans(text, kind, i, pattern, lambda match, part, least=least: F.length(part) >= least, group)
         for i, (kind, pattern, group, least) in enumerate(PATTERNS)
-    } | {"random": _spans(text, "entropy", len(PATTERNS), CANDIDATE, lambda match, part: looks_random(match))})
+    } | {"random": _spans(text, "entropy", len(PATTERNS), CANDIDATE, lambda match, part: F.exists(F.array(without_plain_parts(match)), looks_random))})
     base = F.concat(*[F.col(p[0]) for p in PATTERNS])
     covered = lambda s: F.exists(F.col("base"), lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
     return (
