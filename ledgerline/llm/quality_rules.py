@@ -25,9 +25,13 @@ LABEL_WORDS = 10
 #: Share of its words that a document may lose.
 MOST_LOST = 0.5
 END_MARKS = tuple(x.encode() for x in ".!?:;…。！？\"'”’»)")
+#: Phrases of notices and buttons. Each needs more than one telling word, so that prose about cookies or logins stays.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|terms of (use|service)|privacy policy|cookie|javascript|lorem ipsum|subscribe|sign (in|up)\b|log ?in\b"
-    rb"|click here|read more|share this|back to top|licen[sc]ed under|released under the|copyright \(c\)|\xc2\xa9", re.I)
+    rb"all rights reserved|(read|accept|agree to|see|view) (our|the) (terms|privacy policy)|terms of (use|service) (and|&|\|)|privacy policy (and|&|\|)"
+    rb"|(uses?|accept|allow|manage|reject) (all |our )?cookies|cookie (policy|settings|preferences|notice)|(enable|requires?) javascript"
+    rb"|lorem ipsum dolor|subscribe (now|today|to (our|the|this) (newsletter|channel|feed|mailing list))|(sign|log) ?(in|up) (here|now|to (continue|comment|reply|read))"
+    rb"|click here (to|for)|read more (\xc2\xbb|\.\.\.|\xe2\x80\xa6|>)|share this (page|post|article|story) (on|via|with)|back to top"
+    rb"|(licen[sc]ed|released) under (the|a) [\w .-]*licen[sc]e|copyright (\(c\)|\xc2\xa9)|\xc2\xa9 ?\d{4}", re.I)
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -94,7 +98,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Counts and verdict for every row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, ``n_lost_words``.
 
-    Null and empty texts have no words and fail. Each row is judged by itself.
+    Null and empty texts have no words and fail. Each row is judged by itself. No rows give no rows.
     """
     kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.int64()]
 
@@ -109,7 +113,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def clean_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
-    """The rows of ``docs`` that are kept, without their failing lines; a column ``length_col`` follows the new text."""
+    """The rows of ``docs`` that are kept, without their failing lines; a column ``length_col`` follows the new text.
+
+    Null and empty texts go. Rows that repeat, or lack an id, are judged each by itself. No rows give no rows.
+    """
     name = fresh_name(docs)
 
     def clean(text: str | None) -> str | None:

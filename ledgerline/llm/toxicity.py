@@ -27,8 +27,10 @@ NEIGHBOURS = 15
 #: Pseudo-votes of the share of toxic examples, which far neighbours can't outweigh.
 PRIOR_VOTES = 0.5
 BLOCK = 64
-#: Least log-likelihood ratio and factor between the labels' odds for a word to be compared.
-EVIDENCE = 30.0
+#: Examples with a word, log-likelihood ratio and factor between the labels' odds, from which on the word is compared.
+#: By chance, a ratio of 20 is reached by one word in 130,000.
+LEAST_EXAMPLES = 4
+EVIDENCE = 20.0
 ODDS = 4.0
 TOXIC = 0.7
 _BREAKS = str.maketrans({c: " " for c in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”‘’…"})
@@ -54,7 +56,7 @@ def telling_words(examples: DataFrame) -> list[str]:
     if not 0 < n_toxic < n:
         return []
     found = examples.select("text", "toxic").mapInArrow(run, "word string, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where("a + b >= 5")
+        F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where(F.col("a") + F.col("b") >= LEAST_EXAMPLES)
     term = lambda seen, of, total: F.when(seen > 0, seen * F.log(seen * n / (of * F.lit(total)))).otherwise(0.0)
     a, b = F.col("a"), F.col("b")
     both, rest = a + b, n - a - b
@@ -182,7 +184,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id",
     """``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from a score of 0.7) and ``evidence`` for every row.
 
     ``evidence`` holds the nearest examples' ids and cosines. Null and empty
-    texts score as examples without telling words do. Each row is scored by itself.
+    texts score as examples without telling words do. Each row is scored by itself. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     kind = docs.schema[id_col].dataType.simpleString()

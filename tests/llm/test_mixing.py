@@ -1,4 +1,7 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import mixing, sharding
 
@@ -64,3 +67,43 @@ def test_a_source_of_one_long_document_stays_in_the_mix(spark):
     docs = rows_to_docs(spark, [(1, "word " * 10_000, "c")] + [(i, "word " * 50, "ab"[i % 2]) for i in range(2, 400)])
     kept = mixing.mixed_documents(docs).groupBy("source").count().collect()
     assert {r["source"]: r["count"] for r in kept}["c"] == 1 and len(kept) == 3
+
+
+def _plain_mix(docs, block_words):
+    """(slot, source, words) for every slot, dealing each source's words one by one."""
+    order = docs.select("source", "doc_id", "text", F.xxhash64(F.lit(11), "doc_id", F.size(F.split("text", " ")).cast("long")).alias("h")).collect()
+    streams = {}
+    for r in sorted(order, key=lambda r: (r.source, r.h)):
+        streams.setdefault(r.source, []).extend((r.doc_id, w) for w in r.text.split())
+    names, sizes = list(streams), [len(s) for s in streams.values()]
+    wanted = mixing.targets(sizes)
+    blocks = [max(1, n // block_words, min(n, mixing.LEAST_BLOCKS)) for n in sizes]
+    slots = [w * b / n for w, b, n in zip(wanted, blocks, sizes)]
+    used, out = Counter(), []
+    for slot in range(round(sum(slots))):
+        point, i = (slot + 1) * mixing.GOLDEN % 1, 0
+        while i < len(slots) - 1 and sum(slots[:i + 1]) / sum(slots) <= point:
+            i += 1
+        turn, block = divmod(used[i], blocks[i])
+        used[i] += 1
+        if turn < mixing.MOST_REPEATS:
+            edges = [-(-b * sizes[i] // blocks[i]) for b in (block, block + 1)]
+            out.append((slot, names[i], streams[names[i]][edges[0]:edges[1]]))
+    return out
+
+
+def test_the_mix_and_the_words_taken_equal_those_of_a_plain_schedule(spark):
+    docs = rows_to_docs(spark, [(i, " ".join(f"d{i}w{j}" for j in range(1 + i * 37 % 400)), "abc"[i * i % 3]) for i in range(90)])
+    expected = _plain_mix(docs, 1024)
+    found = {}
+    for r in mixing.mixed_blocks(docs).orderBy("slot", "place").collect():
+        found.setdefault((r.slot, r.source), []).extend((r.doc_id, w) for w in r.text.split())
+    assert [(*k, v) for k, v in found.items()] == expected
+    taken = Counter(i for _, _, words in expected for i, _ in words)
+    assert {r.doc_id: r.taken for r in mixing.mix(docs).collect()} == {i: taken[i] for i in range(90)}
+
+
+def test_blocks_of_odd_rows(odd, none):
+    found = mixing.mixed_blocks(odd).collect()
+    assert found and all(r.text.strip() for r in found) and {None, 7, 8} <= {r.doc_id for r in found}
+    assert mixing.mixed_blocks(none).collect() == []
