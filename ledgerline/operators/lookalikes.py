@@ -32,15 +32,18 @@ def similar_codes(left: DataFrame, right: DataFrame, errors: int = MOST_ERRORS)
     """Pairs of ``left`` and ``right`` codes (a column ``code`` each) at distance 1 to ``errors``: ``code``, ``other``, ``distance``.
 
     Codes without a partner of similar length are left out before they are
-    listed, as a very long text has very many shortened forms.
+    listed, as a very long text has very many shortened forms. The lists have
+    many times the rows of the codes, so both are shuffled, never broadcast.
     """
     near_sizes = lambda codes: codes.select(F.explode(F.sequence(
         F.length("code") - errors, F.length("code") + errors)).alias("size")).distinct()
     index = lambda codes, others: (
         codes.distinct().join(near_sizes(others), F.length("code") == F.col("size"), "left_semi")
         .select("code", F.explode(shortened(F.col("code"), errors)).alias("left_over")))
-    pairs = index(left, right).join(index(right, left).withColumnRenamed("code", "other"), "left_over").select("code", "other").distinct()
-    return pairs.withColumn("distance", F.levenshtein("code", "other")).where(F.col("distance").between(1, errors))
+    pairs = index(left, right).join(index(right, left).withColumnRenamed("code", "other").hint("merge"), "left_over")
+    # Measured before pairs are made distinct, since most that share an entry are further apart.
+    return pairs.select("code", "other", F.levenshtein("code", "other", errors).alias("distance")).where(
+        F.col("distance").between(1, errors)).distinct()
 
 
 def mistyped_customer_codes(strays: DataFrame, customers: DataFrame, errors: int = MOST_ERRORS) -> DataFrame:
@@ -53,5 +56,5 @@ def mistyped_customer_codes(strays: DataFrame, customers: DataFrame, errors: int
     unknown = strays.groupBy(F.col("customer_id").alias("order_code")).agg(F.count("*").alias("n_orders")).withColumn(
         "code", fold_text("order_code"))
     known = customers.select("customer_id", fold_text("customer_id").alias("other"))
-    near = similar_codes(unknown.select("code"), known.select(F.col("other").alias("code")), errors).join(known, "other")
-    return unknown.join(near, "code", "left").select("order_code", "n_orders", "customer_id", "distance")
+    near = similar_codes(unknown.select("code"), known.select(F.col("other").alias("code")), errors).hint("merge").join(known, "other")
+    return unknown.join(near.hint("merge"), "code", "left").select("order_code", "n_orders", "customer_id", "distance")

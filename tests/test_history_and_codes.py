@@ -59,3 +59,10 @@ def test_every_unknown_order_code_is_listed(spark):
     unknown = reporting.customer_code_repair(spark, base).where("status = 'unknown'").groupBy("original_id").count()
     found = reporting.mistyped_customer_codes(spark, base)
     assert rows(found.select("order_code", "n_orders").distinct().collect()) == rows(unknown.collect())
+
+
+def test_lists_of_shortened_codes_are_never_broadcast(spark, capsys):
+    codes = spark.sql("SELECT * FROM VALUES ('AB1'), ('AB2') AS codes(code)")
+    lookalikes.similar_codes(codes, codes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [left_over" in plan and "BroadcastHashJoin [left_over" not in plan
