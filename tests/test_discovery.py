@@ -79,6 +79,15 @@ def test_dependencies_match_a_search_through_all_sets(spark, n_rows, repeat, sam
     assert len(found) == len(set(found)) and set(found) == _rules(table * repeat, names)
 
 
+def test_dependencies_are_the_same_when_rows_are_brought_together_by_a_column(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "ROWS_PER_COLUMN", 12)
+    monkeypatch.setattr(dependencies, "ROWS_PER_TASK", 25)
+    rng = random.Random(8)
+    table = [(i // 2, None if i % 9 == 0 else i % 40, i // 2 % 5, rng.choice("ab")) for i in range(150)]
+    found = dependencies.table_dependencies(spark.createDataFrame(table * 2, "a int, b int, c int, d string"), "t", 5)
+    assert len(found) == len(set(found)) and set(found) == _rules(table * 2, ["a", "b", "c", "d"])
+
+
 def test_dependencies_of_the_ledger(spark):
     found = {tuple(r) for r in discovery.table_dependencies(spark, data_dir("sf0.001")).collect()}
     assert {("sales_orders", "order_id", "*"), ("customers", "customer_id", "*"), ("products", "product_id", "*")} <= found
