@@ -17,10 +17,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import chunk_of, encode_by_word, id_and_text, id_type, running_total, stretches
+from ledgerline.llm.common import encode_by_word, id_and_text, id_type, stretches
 from ledgerline.session import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -67,10 +67,12 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, id_c
     """Tokenise whole texts, end each with id 2 and cut those above ``capacity`` into pieces.
 
     All pieces but a document's first have ``capacity`` ids. Returns ``doc_id``,
-    ``piece``, ``start``, ``length``, ``ids`` (packed, little-endian 16 bits).
+    ``piece``, ``start``, ``length``, ``nth`` (the pieces of this length that the
+    same task cut before) and ``ids`` (packed, little-endian 16 bits).
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width, end = ID_TYPE.itemsize, np.array([END_ID], ID_TYPE).tobytes()
+        cut_before = [0] * (capacity + 1)
         for parts in stretches(batches):
             doc_ids = pa.concat_arrays([part["doc_id"] for part in parts])
             row, piece, start, ids = [], [], [], []
@@ -82,12 +84,16 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, id_c
                 piece += range(len(cuts) - 1)
                 start += cuts[:-1]
                 ids += [packed[width * a:width * b] for a, b in zip(cuts, cuts[1:])]
-            length = [len(x) // width for x in ids]
+            length, nth = [len(x) // width for x in ids], []
+            for n in length:
+                nth.append(cut_before[n])
+                cut_before[n] += 1
             yield pa.RecordBatch.from_arrays(
                 [doc_ids.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+                 pa.array(length, pa.int64()), pa.array(nth, pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "piece", "start", "length", "nth", "ids"])
 
-    schema = f"doc_id {id_type(docs, id_col)}, piece int, start long, length long, ids binary"
+    schema = f"doc_id {id_type(docs, id_col)}, piece int, start long, length long, nth long, ids binary"
     return id_and_text(docs, id_col, text_col).mapInArrow(run, schema)
 
 
@@ -161,24 +167,28 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece``, ``length``, 1 to ``capacity`` each).
+    """Replace ``task`` and ``nth`` of ``pieces`` by ``sequence_id`` and ``offset``.
 
-    ``pieces`` is read several times, so it should be a stored table.
+    A piece's rank among those of its ``length`` (1 to ``capacity``) is ``nth``
+    plus what earlier tasks hold. These sums take one small row per task, so
+    that the pieces stay where they are. ``pieces`` is read several times, so it
+    should be a stored table.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
-    chunks = max(1, int(sum(counts.values()) ** 0.5))
-    mixed = F.xxhash64("doc_id", "piece")
-    ranked = running_total(
-        pieces.withColumn("_hash", mixed).withColumn("_chunk", chunk_of(F.col("_hash"), chunks)).withColumn("_one", F.lit(1)),
-        ["length"], "_chunk", ["_hash"], "_one", "_rank")
+    held = pieces.groupBy("task", "length").count()
+    counts = {r["length"]: r["n"] for r in held.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = held.select("task", F.struct("length", F.coalesce(earlier, F.lit(0)).alias("first")).alias("_first")).groupBy("task").agg(
+        F.map_from_entries(F.collect_list("_first")).alias("_firsts"))
     plan = pieces.sparkSession.createDataFrame(
         plan_best_fit(counts, capacity), "length long, _from long, _n long, _bin long, _each long, _offset long")
     j = F.col("_rank") - F.col("_from")
     return (
-        ranked.join(F.broadcast(plan), "length").where((j >= 0) & (j < F.col("_n")))
+        pieces.join(F.broadcast(firsts), "task").withColumn("_rank", F.col("_firsts")[F.col("length")] + F.col("nth"))
+        .drop("task", "nth", "_firsts")
+        .join(F.broadcast(plan), "length").where((j >= 0) & (j < F.col("_n")))
         .withColumn("sequence_id", F.col("_bin") + F.floor(j / F.col("_each")))
         .withColumn("offset", F.col("_offset") + j % F.col("_each") * F.col("length"))
-        .drop("_hash", "_chunk", "_one", "_rank", "_from", "_n", "_bin", "_each", "_offset")
+        .drop("_rank", "_from", "_n", "_bin", "_each", "_offset")
     )
 
 
@@ -194,11 +204,10 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024
     """
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(docs, tokenizer_dir, capacity, id_col, text_col)
-    stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    # Places are found without the ids, which are then moved to their sequences.
-    places = place_pieces(stored.drop("start", "ids"), capacity).select("row", "sequence_id", "offset")
-    parts = stored.join(places, "row").groupBy("sequence_id").agg(
-        F.array_sort(F.collect_list(F.struct("offset", "row", "doc_id", "piece", "start", "length", "ids"))).alias("parts"))
+    placed = place_pieces(materialize(pieces.withColumn("task", F.spark_partition_id()), "pieces"), capacity)
+    # Offsets differ within a sequence, so they alone decide the order.
+    parts = placed.groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids"))).alias("parts"))
     fields = ("offset", "doc_id", "piece", "start", "length")
     return parts.select(
         "sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("n_tokens"),

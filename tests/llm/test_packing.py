@@ -84,6 +84,16 @@ def test_packed_pieces_lie_gapless_and_hold_the_documents_ids(odd, none, tokeniz
     assert packing.pack(none, TOKENIZERS).collect() == []
 
 
+def test_token_ids_move_once_to_their_sequences(spark, tokenizer):
+    texts = [(i, prose(i, 5 + i % 7)) for i in range(60)]
+    packed = packing.pack(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), TOKENIZERS, capacity=64)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and plan.count("Join") == plan.count("rightHint=(strategy=broadcast)")
+    placed = sorted((r.sequence_id, p.offset, p.length) for r in packed.collect() for p in r.pieces)
+    assert sum(n for _, _, n in placed) == sum(len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for _, text in texts)
+    assert all(b[1] == (a[1] + a[2] if a[0] == b[0] else 0) for a, b in zip(placed, placed[1:]))
+
+
 def test_digests_are_those_of_the_ids_in_the_sequences(spark, odd, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
     odd.write.parquet(str(tmp_path / "documents.parquet"))
