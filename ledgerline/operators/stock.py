@@ -71,10 +71,10 @@ def fold_run(q: np.ndarray, orders: np.ndarray, eligible: np.ndarray, remaining:
 
 FOLD_SCHEMA = (
     "order_id long, product_id long, arrived_at timestamp_ntz, unit_price double, quantity smallint, "
-    "discount double, _stock long, accepted boolean"
+    "discount double, _stock long, accepted boolean, stock_after long"
 )
 
-# Lines per task when the remaining stock after each line is summed up.
+# Lines per task when the remaining stock after each line is summed up; products with more lines take that path.
 ROWS_PER_TASK = 4_000_000
 
 
@@ -95,17 +95,19 @@ def fold_sorted_partition(batches):
         orders = pdf["order_id"].to_numpy(dtype=np.int64)
         eligible = pdf["_eligible"].to_numpy(dtype=bool) & (q > 0)
         opening = pdf["_stock"].to_numpy(dtype=np.int64)
-        accepted = np.zeros(n, dtype=bool)
+        accepted, after = np.zeros(n, dtype=bool), np.empty(n, dtype=np.int64)
         starts = np.flatnonzero(np.r_[True, pids[1:] != pids[:-1]])
         ends = np.r_[starts[1:], n]
         for s, e in zip(starts, ends):
             if pids[s] != current:
                 current, remaining, taken = pids[s], int(opening[s]), np.empty(0, dtype=np.int64)
+            before = remaining
             accepted[s:e], remaining, taken = fold_run(q[s:e], orders[s:e], eligible[s:e], remaining, taken)
+            after[s:e] = before - np.cumsum(np.where(accepted[s:e], q[s:e], 0))
         yield pd.DataFrame({
             "order_id": pdf["order_id"], "product_id": pdf["product_id"], "arrived_at": pdf["arrived_at"],
             "unit_price": pdf["unit_price"], "quantity": pdf["quantity"], "discount": pdf["discount"],
-            "_stock": pdf["_stock"], "accepted": accepted,
+            "_stock": pdf["_stock"], "accepted": accepted, "stock_after": after,
         })
 
 
@@ -253,11 +255,12 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
 
     ``opening`` (product_id, units_in_stock) overrides the catalogue stock, and
     ``taken_pairs`` (order_id, product_id) lists pairs accepted earlier, so a
-    stream can continue the fold batch after batch. Every product is folded
-    over the lines that could be accepted only (see :func:`_mark_relevant`), so
-    no task's fold grows with a hot product; the remaining stock after each
-    line is a prefix sum over range-partitioned tasks of about
-    ``rows_per_task`` lines (see :func:`_stock_after`).
+    stream can continue the fold batch after batch. A product of up to
+    ``rows_per_task`` lines is folded over all of them in one pass, which also
+    gives the remaining stock. One with more is folded over the lines that could
+    be accepted only (see :func:`_mark_relevant`), so no task's fold grows with a
+    hot product; its remaining stock after each line is a prefix sum over
+    range-partitioned tasks of about ``rows_per_task`` lines (see :func:`_stock_after`).
     """
     stock = opening if opening is not None else products.select("product_id", "units_in_stock")
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
@@ -303,13 +306,17 @@ def stock_admission(lines: DataFrame, products: DataFrame, opening: DataFrame |
     stocked = materialize(joined.where(F.col("_known") & F.col("_stock").isNotNull()).select(
         "order_id", "product_id", "arrived_at", F.col("unit_price").cast("double").alias("unit_price"), "quantity",
         F.col("discount").cast("double").alias("discount"), "_stock", "_eligible"), "stocked_lines")
-    marked = _mark_relevant(stocked)
-    certain = marked.where(~F.coalesce(F.col("_relevant"), F.lit(False))).select(
-        "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "_stock", F.lit(False).alias("accepted"))
-    # Written, since range partitioning reads its input twice.
-    decided = materialize(_fold(marked.where(F.col("_relevant"))), "stock_fold").unionByName(certain)
-    folded = _stock_after(decided, rows_per_task, stocked.count()).select(
-        "order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after")
+    hot = materialize(stocked.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task), "hot_products")
+    columns = ["order_id", "product_id", "arrived_at", "quantity", "accepted", "stock_after"]
+    folded = _fold(stocked.join(F.broadcast(hot), "product_id", "left_anti")).select(*columns)
+    n_hot = hot.agg(F.sum("_n")).first()[0]
+    if n_hot:
+        marked = _mark_relevant(stocked.join(F.broadcast(hot.select("product_id")), "product_id", "left_semi"))
+        certain = marked.where(~F.coalesce(F.col("_relevant"), F.lit(False))).select(
+            "order_id", "product_id", "arrived_at", "unit_price", "quantity", "discount", "_stock", F.lit(False).alias("accepted"))
+        # Written, since range partitioning reads its input twice.
+        decided = materialize(_fold(marked.where(F.col("_relevant"))).drop("stock_after"), "stock_fold").unionByName(certain)
+        folded = folded.unionByName(_stock_after(decided, rows_per_task, n_hot).select(*columns))
     return unknown.unionByName(unlimited).unionByName(folded)
 
 

@@ -1,5 +1,6 @@
 """Stock admission against a one-line-at-a-time Python model, and its laws."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import duckdb
@@ -206,3 +207,24 @@ def test_a_redelivery_of_a_line_accepted_without_an_arrival_time_is_no_stockout(
     ).withColumn("arrived_at", F.col("at").cast("timestamp_ntz"))
     products = spark.createDataFrame([(7, 1)], "product_id bigint, units_in_stock smallint")
     assert [tuple(r)[2:] for r in stock.stockouts(stock.stock_admission(lines, products)).collect()] == [(1, 1)]
+
+
+def test_products_with_few_lines_are_decided_in_one_pass(spark, monkeypatch):
+    def unexpected(*args):
+        raise AssertionError("only products with many lines need cutoffs and a second pass")
+
+    monkeypatch.setattr(stock, "_mark_relevant", unexpected)
+    monkeypatch.setattr(stock, "_stock_after", unexpected)
+    start = datetime(2024, 1, 1)
+    lines = [(i, 1 + i % 3, start + timedelta(hours=i), 1.0, 1 + i % 4, 0.0) for i in range(60)]
+    stocks = [(1, 10), (2, 0), (3, 500)]
+    l_df = spark.createDataFrame(
+        lines, "order_id bigint, product_id bigint, arrived_at timestamp_ntz, unit_price double, quantity smallint, discount double")
+    found = stock.stock_admission(l_df, spark.createDataFrame(stocks, "product_id bigint, units_in_stock smallint")).collect()
+    left = dict(stocks)
+    expected = []
+    for order, product, at, _, quantity, _ in lines:
+        accepted = left[product] >= quantity
+        left[product] -= quantity if accepted else 0
+        expected.append((order, product, at, quantity, accepted, left[product]))
+    assert sorted(map(tuple, found)) == sorted(expected)
