@@ -97,12 +97,17 @@ def customer_spend_for(spark: SparkSession, ids: Sequence[str | None], orders: D
     """Spend for a given list of customer ids in one job; unknown and null ids give 0.00.
 
     Only those customers' orders are read, and only their orders' lines are summed.
+    A few customers may hold millions of orders. These are looked up by hash, so
+    that the far larger line table meets them once and is never sorted.
     """
     wanted = spark.createDataFrame([(i,) for i in ids], "customer_id string")
     non_null = [i for i in ids if i is not None]
     their_orders = orders.where(F.col("customer_id").isin(non_null)) if non_null else orders.limit(0)
-    their_lines = lines.join(their_orders.select("order_id"), "order_id", "left_semi")
-    sums = customer_sums(their_orders, their_lines)
+    sums = (
+        lines.select("order_id", amount_rate().alias("amount"))
+        .join(their_orders.select("order_id", "customer_id").hint("shuffle_hash"), "order_id")
+        .groupBy("customer_id").agg(F.sum("amount").alias("amount"))
+    )
     return wanted.join(sums, "customer_id", "left").select(
         "customer_id",
         F.coalesce(to_money(F.col("amount"), SPEND_TYPE), F.lit(0).cast(SPEND_TYPE)).alias("total_spend"),

@@ -99,3 +99,13 @@ def test_customer_spend_zero_without_lines(spark, ledger):
     look = totals.customer_spend_for(spark, ["C1", "c1", "ZZ", None], ledger["orders"], ledger["lines"])
     assert sorted(map(tuple, look.collect()), key=str) == sorted(
         [("C1", D("280.50")), ("c1", D("0.00")), ("ZZ", D("0.00")), (None, D("0.00"))], key=str)
+
+
+def test_spend_lookup_never_sorts_the_lines(spark, ledger):
+    """Sorted, the lines of a task would take memory in proportion to the whole table."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = totals.customer_spend_for(spark, ["C1", "C2"], ledger["orders"], ledger["lines"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin [order_id" in plan and "Sort [order_id" not in plan
