@@ -52,6 +52,8 @@ def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 
 PAIR = ["order_id", "product_id"]
+#: What tells a pair's lines apart, in the order that decides which came first.
+VERSION = ["arrived_at", "unit_price", "quantity", "discount"]
 
 # Rows of a repeated version are generated in pieces of at most this many.
 REPEAT_PIECE = 1_000_000
@@ -102,7 +104,7 @@ def first_valid_lines(valid: DataFrame) -> DataFrame:
     ``min`` over a struct of the arrival key aggregates partially on the map
     side, so a pair delivered many times costs one row per task in the shuffle.
     """
-    first = F.min(F.struct(*[F.col(c) for c in ("arrived_at", "unit_price", "quantity", "discount")]))
+    first = F.min(F.struct(*VERSION))
     return valid.groupBy("order_id", "product_id").agg(first.alias("_w")).select(
         "order_id", "product_id", "_w.unit_price", "_w.quantity", "_w.discount", "_w.arrived_at"
     )
@@ -117,7 +119,9 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
     row are quarantined as ``duplicate_key``, so accepted plus quarantined equal
     the input, multiplicities included. ``taken_pairs`` lists (order_id,
     product_id) pairs accepted before these lines, which are then duplicates.
-    The judged lines are written once, since both results read them.
+    The judged lines are written once, since both results read them, and so is
+    one row per pair. It tells what a pair has in surplus unless more than two
+    lines in different versions compete for it; only such lines are read again.
     """
     judged = judge_lines(lines, orders, products)
     if taken_pairs is not None:
@@ -129,16 +133,19 @@ def accept_lines(lines: DataFrame, orders: DataFrame, products: DataFrame,
         )
     judged = materialize(judged, "judged_lines")
     valid = judged.where(F.col("rule").isNull()).select(*LINE_COLUMNS)
-    accepted = first_valid_lines(valid)
-    # Valid rows as (version, copies); the accepted version gives up one copy.
-    versions = valid.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    # Valid rows hold no nulls in the six columns, so a plain equi-join matches versions.
-    winners = accepted.select(*LINE_COLUMNS).withColumn("_won", F.lit(1))
-    surplus = repeat_rows(
-        versions.join(winners, LINE_COLUMNS, "left")
-        .select(*LINE_COLUMNS, (F.col("_n") - F.coalesce(F.col("_won"), F.lit(0))).alias("_k")),
-        "_k",
-    ).withColumn("rule", F.lit("duplicate_key"))
+    version = F.struct(*VERSION)
+    pairs = valid.groupBy(*PAIR).agg(F.min(version).alias("_first"), F.max(version).alias("_last"), F.count("*").alias("_n"))
+    pairs = materialize(pairs.withColumn("_last", F.when(F.col("_last") != F.col("_first"), F.col("_last"))), "judged_pairs")
+    accepted = pairs.select(*PAIR, "_first.*").select(*LINE_COLUMNS)
+    told = F.col("_last").isNull() | (F.col("_n") == 2)
+    copies = pairs.where(told & (F.col("_n") > 1)).select(*PAIR, F.coalesce("_last", "_first").alias("_v"), (F.col("_n") - 1).alias("_k"))
+    # Written by themselves, so that their size is known before lines are read for them.
+    contested = materialize(pairs.where(~told).select(*PAIR, "_first"), "contested_pairs")
+    versions = valid.join(contested, PAIR).groupBy(*PAIR, "_first", version.alias("_v")).agg(F.count("*").alias("_n"))
+    # The accepted version gives up one copy.
+    left = versions.select(*PAIR, "_v", (F.col("_n") - (F.col("_v") == F.col("_first")).cast("int")).alias("_k"))
+    surplus = repeat_rows(copies.unionByName(left).select(*PAIR, "_v.*", "_k").select(*LINE_COLUMNS, "_k"), "_k").withColumn(
+        "rule", F.lit("duplicate_key"))
     quarantined = judged.where(F.col("rule").isNotNull()).unionByName(surplus)
     return accepted, quarantined
 

@@ -1,5 +1,8 @@
 """Constraint checks, chains, line admission and incremental jobs against SQL, plus hand-built cases."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +108,17 @@ def test_repeat_rows_expands_every_count_exactly(spark, piece):
     for r in got.collect():
         counts[r.k] = counts.get(r.k, 0) + 1
     assert counts == {"c": 1, "d": 3, "e": 4, "f": 10, None: 7}
+
+
+def test_each_pair_accepts_one_line_and_gives_up_the_rest(spark):
+    """Pairs of one line, of copies, of two and of more versions, one of them without an arrival time."""
+    schema = "order_id long, product_id long, unit_price decimal(10,2), quantity smallint, discount decimal(5,4), arrived_at timestamp_ntz"
+    versions = [(1, 1, 1, 5), (1, 2, 3, 5), (1, 3, 1, 5), (1, 3, 1, 6), (2, 1, 2, 7), (2, 1, 3, 5), (2, 1, 1, 6), (2, 2, 2, None), (2, 2, 1, 5)]
+    lines = spark.createDataFrame(
+        [(o, p, Decimal(hour or 1), 1, Decimal(0), hour and datetime(2024, 1, 1, hour)) for o, p, n, hour in versions for _ in range(n)], schema)
+    clean, quarantine = admission.accept_lines(
+        lines, spark.createDataFrame([(1,), (2,)], "order_id long"), spark.createDataFrame([(1,), (2,), (3,)], "product_id long"))
+    hours = lambda df: sorted((r.order_id, r.product_id, r.arrived_at.hour if r.arrived_at else 0) for r in df.collect())
+    assert hours(clean) == [(1, 1, 5), (1, 2, 5), (1, 3, 5), (2, 1, 5), (2, 2, 0)]
+    assert hours(quarantine) == [(1, 2, 5), (1, 2, 5), (1, 3, 6), (2, 1, 5), (2, 1, 5), (2, 1, 6), (2, 1, 7), (2, 1, 7), (2, 2, 0), (2, 2, 5)]
+    assert rows(clean.unionByName(quarantine.drop("rule")).collect()) == rows(lines.collect())
