@@ -208,3 +208,10 @@ def test_strict_casts_refuse_a_final_line_break(spark):
     texts = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
     for kind in ("int", "decimal(10,2)"):
         assert [r[0] is not None for r in texts.select(strict_cast(F.col("t"), kind)).collect()] == [True, False, False]
+
+
+@pytest.mark.parametrize("n_files", [1, 64, 1_500, 100_000])
+def test_the_commits_of_a_restartable_load_are_bounded(n_files):
+    from ledgerline.sources.loading import commit_size
+
+    assert len(range(0, n_files, commit_size(n_files))) <= 16
