@@ -14,17 +14,32 @@ from pyspark.sql import functions as F
 from ledgerline.session import materialize
 
 LEAST_SHARE = Decimal("0.1")
+#: About so many order lines are joined and grouped in one task.
+LINES_PER_TASK = 500_000
 
 
-def first_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """When each customer first bought each catalogue product: ``customer_id``, ``product_id``, ``taken_at``."""
+def dated_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Who bought which catalogue product when, one row per order line: ``customer_id``, ``product_id``, ``sold_at``.
+
+    Tasks are sized by lines, not by bytes: lines are so narrow that a partition
+    of the usual size holds many millions, and grouping them takes far more
+    memory than their bytes. All rows of a customer and product are in one task.
+    """
+    tasks = lines.count() // LINES_PER_TASK + 1
     dated = orders.where("customer_id is not null and sold_at is not null").select("order_id", "customer_id", "sold_at")
     return (
         lines.select("order_id", "product_id").join(products.select("product_id"), "product_id", "left_semi")
-        .join(dated, "order_id").groupBy("customer_id", "product_id").agg(F.min("sold_at").alias("taken_at"))
+        .repartition(tasks, "order_id").join(dated.repartition(tasks, "order_id"), "order_id")
+        .select("customer_id", "product_id", "sold_at").repartition(tasks, "customer_id", "product_id")
     )
 
 
+def first_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """When each customer first bought each catalogue product: ``customer_id``, ``product_id``, ``taken_at``."""
+    purchases = dated_purchases(orders, lines, products)
+    return purchases.groupBy("customer_id", "product_id").agg(F.min("sold_at").alias("taken_at"))
+
+
 def purchase_sequences(purchases: DataFrame, least_share: Decimal = LEAST_SHARE) -> DataFrame:
     """Every list of two or more products that at least ``least_share`` of the customers took up in that order.
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import dependencies, hotspots, sequences
 from ledgerline.plans import discovery
@@ -51,6 +52,15 @@ def test_sequences_ignore_undated_orders_and_repeated_lines(spark):
     assert sequences.purchase_sequences(once.limit(0)).collect() == []
 
 
+def test_a_task_groups_a_bounded_number_of_purchases(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "LINES_PER_TASK", 100)
+    orders = spark.range(2000).selectExpr("id AS order_id", "concat('C', id) AS customer_id", "timestamp_ntz'2025-01-01' AS sold_at")
+    lines, products = spark.range(4000).selectExpr("id % 2000 AS order_id", "id % 7 AS product_id"), spark.range(7).toDF("product_id")
+    first = sequences.first_purchases(orders, lines, products)
+    in_task = [r["count"] for r in first.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 4000 and max(in_task) < 200
+
+
 def _rules(table, names):
     """The smallest rules of ``table``, testing every set of columns on all rows."""
     out = set()
